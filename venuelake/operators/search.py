@@ -9,7 +9,8 @@ from venuelake.functions.ids import VENUE_PAGE_PATTERN, venue_page_id
 from venuelake.functions.text import city_key, collapse_space, nfc_when_needed
 from venuelake.functions.urls import first_param, query_params, query_part
 
-ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def normalise_term(col: F.Column) -> F.Column:
@@ -46,10 +47,10 @@ def search_city_demand(venues: DataFrame, page_views: DataFrame) -> DataFrame:
               .groupBy("city_key").agg(F.count(F.lit(1)).alias("venues")))
     joined = demand.join(supply, "city_key", "full")
     return joined.select(
-        "city_key", F.coalesce("searches", ZERO).alias("searches"),
-        F.coalesce("venues", ZERO).alias("venues"),
+        "city_key", F.coalesce("searches", _zero()).alias("searches"),
+        F.coalesce("venues", _zero()).alias("venues"),
         F.when(F.col("venues") > 0,
-               (F.coalesce("searches", ZERO) / F.col("venues")).cast("double"))
+               (F.coalesce("searches", _zero()) / F.col("venues")).cast("double"))
         .alias("searches_per_venue"))
 
 

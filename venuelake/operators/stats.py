@@ -17,7 +17,8 @@ from venuelake.functions.text import city_key
 STATS_COLUMNS = ["view_count", "unique_users", "unique_sessions", "booking_count",
                  "revenue", "review_count", "avg_rating"]
 REVENUE_TYPE = "decimal(28,2)"
-ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def views_with_venue_id(page_views: DataFrame) -> DataFrame:
@@ -69,10 +70,10 @@ def venue_stats(venues: DataFrame, page_views: DataFrame, bookings: DataFrame,
               .join(review_facts(reviews), "venue_id", "left"))
     return joined.select(
         "venue_id",
-        *[F.coalesce(c, ZERO).alias(c) for c in
+        *[F.coalesce(c, _zero()).alias(c) for c in
           ("view_count", "unique_users", "unique_sessions", "booking_count")],
         F.coalesce("revenue", F.lit(0).cast(REVENUE_TYPE)).alias("revenue"),
-        F.coalesce("review_count", ZERO).alias("review_count"),
+        F.coalesce("review_count", _zero()).alias("review_count"),
         "avg_rating")
 
 
@@ -150,7 +151,7 @@ def venue_view_totals(venues: DataFrame, page_views: DataFrame) -> DataFrame:
     """Every catalogue venue with its view count (0 without views)."""
     return (venues.select("venue_id", "name", "city")
             .join(view_counts(page_views), "venue_id", "left")
-            .withColumn("view_count", F.coalesce("view_count", ZERO)))
+            .withColumn("view_count", F.coalesce("view_count", _zero())))
 
 
 def popular_venues(venues: DataFrame, page_views: DataFrame, limit: int = 6) -> DataFrame:
@@ -195,10 +196,10 @@ def city_market_summary(venues: DataFrame, page_views: DataFrame, bookings: Data
     return per_venue.groupBy("city_key").agg(
         F.count(F.lit(1)).alias("venues"),
         F.count_if(F.col("is_featured")).alias("featured"),
-        F.coalesce(F.sum("view_count"), ZERO).alias("views"),
-        F.coalesce(F.sum("bookings"), ZERO).alias("bookings"),
+        F.coalesce(F.sum("view_count"), _zero()).alias("views"),
+        F.coalesce(F.sum("bookings"), _zero()).alias("bookings"),
         F.coalesce(F.sum("gross_eur"), F.lit(0)).cast(REVENUE_TYPE).alias("gross_eur"),
-        F.coalesce(F.sum("reviews"), ZERO).alias("reviews"),
+        F.coalesce(F.sum("reviews"), _zero()).alias("reviews"),
         (F.sum("rating_sum") / F.sum("reviews")).cast("double").alias("avg_rating"))
 
 
@@ -218,7 +219,7 @@ def featured_venue_lift(venues: DataFrame, page_views: DataFrame, bookings: Data
     venues_n = F.count(F.lit(1))
     return per_venue.groupBy("is_featured").agg(
         venues_n.alias("venues"),
-        (F.coalesce(F.sum("view_count"), ZERO) / venues_n).alias("avg_views"),
-        (F.coalesce(F.sum("booking_count"), ZERO) / venues_n).alias("avg_bookings"),
+        (F.coalesce(F.sum("view_count"), _zero()) / venues_n).alias("avg_views"),
+        (F.coalesce(F.sum("booking_count"), _zero()) / venues_n).alias("avg_bookings"),
         (F.coalesce(F.sum("revenue"), F.lit(0)).cast("double") / venues_n).alias("avg_revenue"),
         (F.sum("_rating_sum") / F.sum("_reviews")).cast("double").alias("avg_rating"))
