@@ -2,7 +2,8 @@
 
 Each ``sql/<job>.sql`` file computes one job's result over the raw tables,
 registered as views under their table names.  ``__PAGE_VIEWS__`` stands for
-the ``page_views`` derivation of ``sql/page_views.sql``.  The test suite runs
+the ``page_views`` derivation of ``sql/page_views.sql`` and ``__API_LABELS__``
+for the labelled request log of ``sql/api_labels.sql``.  The test suite runs
 these statements and compares them with the Spark jobs.
 """
 
@@ -11,16 +12,24 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
+# Placeholders for derivations several statements share, and their files.
+_SHARED = {"__PAGE_VIEWS__": "page_views", "__API_LABELS__": "api_labels"}
 
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "page_views")
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _SHARED.values())
+
+
+def _shared(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
 def reference_sql(name: str) -> str:
     """The complete reference statement of job ``name``."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    views = (SQL_DIR / "page_views.sql").read_text()
-    views = "\n".join(line for line in views.splitlines() if not line.startswith("--"))
-    return text.replace("__PAGE_VIEWS__", views)
+    for token, shared in _SHARED.items():
+        if token in text:
+            text = text.replace(token, _shared(shared))
+    return text
