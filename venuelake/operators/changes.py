@@ -149,7 +149,7 @@ def update_outcomes(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_patches(catalogue: DataFrame, applied: DataFrame) -> DataFrame:
     """Merge applied patches column by column: latest non-null value wins.
 
-    ``applied`` holds accepted patch rows only.  Each field takes the value of
+    ``applied`` holds the owners' patch rows only.  Each field takes the value of
     the latest patch in which it is non-null; ``updated_at`` becomes the
     greatest of the stored value and the patches' ``received_at``.
     """
@@ -166,10 +166,14 @@ def apply_patches(catalogue: DataFrame, applied: DataFrame) -> DataFrame:
           for c in VENUE_COLUMNS])
 
 
+# Owner patches: applied ones carry values, empty ones still count as received.
+ACCEPTED_PATCHES = ("applied", "empty_patch")
+
+
 def update_venues(venues: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalogue after owners' patches; same venue ids, non-owner patches ignored."""
-    applied = update_outcomes(venues, changes).where(F.col("outcome") == "applied")
-    return apply_patches(venues.select(*VENUE_COLUMNS), applied)
+    accepted = update_outcomes(venues, changes).where(F.col("outcome").isin(*ACCEPTED_PATCHES))
+    return apply_patches(venues.select(*VENUE_COLUMNS), accepted)
 
 
 # ---------------------------------------------------------------- whole batch
@@ -189,9 +193,9 @@ def venue_change_outcomes(venues: DataFrame, users: DataFrame,
 def apply_venue_changes(venues: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
     """Creates, then updates against the catalogue that includes the new venues."""
     after_creates = create_venues(venues, users, changes)
-    applied = (update_outcomes(after_creates, changes)
-               .where(F.col("outcome") == "applied"))
-    return apply_patches(after_creates, applied)
+    accepted = (update_outcomes(after_creates, changes)
+                .where(F.col("outcome").isin(*ACCEPTED_PATCHES)))
+    return apply_patches(after_creates, accepted)
 
 
 def caller_change_activity(venues: DataFrame, users: DataFrame,

@@ -13,12 +13,19 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 # Placeholders for derivations several statements share, and their files.
-_SHARED = {"__PAGE_VIEWS__": "page_views", "__API_LABELS__": "api_labels"}
+_SHARED = {"__PAGE_VIEWS__": "page_views", "__API_LABELS__": "api_labels",
+           "__CREATE_OUTCOMES__": "create_outcomes", "__UPDATE_OUTCOMES__": "update_outcomes",
+           "__CREATE_VENUES__": "create_venues",
+           "__VENUE_CHANGE_OUTCOMES__": "venue_change_outcomes",
+           "__REGISTRATION_OUTCOMES__": "registration_outcomes"}
+# Statements that are both jobs and building blocks of other statements.
+_JOBS_TOO = {"create_venues", "venue_change_outcomes", "registration_outcomes"}
 
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _SHARED.values())
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql")
+                  if p.stem not in _SHARED.values() or p.stem in _JOBS_TOO)
 
 
 def _shared(name: str) -> str:
@@ -29,7 +36,8 @@ def _shared(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The complete reference statement of job ``name``."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for token, shared in _SHARED.items():
-        if token in text:
+    # Building blocks may use one another, so expand until no placeholder is left.
+    while any(token in text for token in _SHARED):
+        for token, shared in _SHARED.items():
             text = text.replace(token, _shared(shared))
     return text
