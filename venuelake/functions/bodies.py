@@ -23,6 +23,16 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _BIGINT_DOUBLE_LIMIT = 9.223372036854775e18
 
 
+# A flat JSON object whose values are strings, numbers, booleans or null,
+# matched in full; bodies of this shape need no further structural check.
+_STR = r'"(?:[^"\\\x00-\x1F]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_NUM = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_VALUE = rf"(?:{_STR}|{_NUM}|true|false|null)"
+_WS = r"[ \t\r\n]*+"
+_MEMBER = rf"{_STR}{_WS}:{_WS}{_VALUE}"
+FLAT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_MEMBER}{_WS}(?:,{_WS}{_MEMBER}{_WS})*+)?\}}{_WS}$"
+
+
 def body_is_object(body: Column, fields: Column) -> Column:
     """True when ``body`` is exactly one JSON object (white space around it allowed).
 
@@ -31,10 +41,12 @@ def body_is_object(body: Column, fields: Column) -> Column:
     """
     as_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     as_member = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit("}")))
-    return (F.coalesce(body.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-            & F.coalesce(as_array == 1, F.lit(False))
-            & as_member.isNotNull()
-            & fields["_corrupt"].isNull())
+    structural = (F.coalesce(body.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+                  & F.coalesce(as_array == 1, F.lit(False))
+                  & as_member.isNotNull()
+                  & fields["_corrupt"].isNull())
+    # Most bodies are flat objects; the regular expression settles them alone.
+    return F.when(body.rlike(FLAT_OBJECT), F.lit(True)).otherwise(F.coalesce(structural, F.lit(False)))
 
 
 def body_fields(body: Column) -> Column:
@@ -47,20 +59,25 @@ def _is_number(kind: Column) -> Column:
             | kind.isin("DOUBLE", "FLOAT"))
 
 
-def page_value(value: Column) -> Column:
+def kind_of(value: Column) -> Column:
+    """JSON type name of a VARIANT value ('STRING', 'BIGINT', 'DECIMAL(3,1)', ...)."""
+    return F.schema_of_variant(value)
+
+
+def page_value(value: Column, kind: Column | None = None) -> Column:
     """A string as is, a number as its JSON text, anything else ''."""
-    kind = F.schema_of_variant(value)
+    kind = kind_of(value) if kind is None else kind
     return (F.when(kind == "STRING", F.variant_get(value, "$", "string"))
             .when(_is_number(kind), F.try_variant_get(value, "$", "string"))
             .otherwise(F.lit("")))
 
 
-def user_id_value(value: Column) -> Column:
+def user_id_value(value: Column, kind: Column | None = None) -> Column:
     """A JSON integer, an integral number, or a string of a signed decimal integer.
 
     Anything else, or a value outside BIGINT, gives null.
     """
-    kind = F.schema_of_variant(value)
+    kind = kind_of(value) if kind is None else kind
     as_decimal = F.try_variant_get(value, "$", "decimal(38,18)")
     as_double = F.try_variant_get(value, "$", "double")
     as_string = F.try_variant_get(value, "$", "string")
@@ -76,12 +93,14 @@ def user_id_value(value: Column) -> Column:
     )
 
 
-def session_id_value(value: Column) -> Column:
+def session_id_value(value: Column, kind: Column | None = None) -> Column:
     """A string as is (empty kept), else null."""
-    return F.when(F.schema_of_variant(value) == "STRING",
+    kind = kind_of(value) if kind is None else kind
+    return F.when(kind == "STRING",
                   F.variant_get(value, "$", "string"))
 
 
-def user_id_sent_as_string(value: Column) -> Column:
+def user_id_sent_as_string(value: Column, kind: Column | None = None) -> Column:
     """True when the user_id field was a JSON string, whatever its content."""
-    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+    kind = kind_of(value) if kind is None else kind
+    return F.coalesce(kind == "STRING", F.lit(False))

@@ -20,23 +20,29 @@ def parse_page_view_requests(requests: DataFrame) -> DataFrame:
     with_fields = (fields
                    .withColumn("body_ok", bodies.body_is_object(F.col("body"), F.col("_f")))
                    .withColumn("_f", F.when(F.col("body_ok"), F.col("_f"))))
-    return (with_fields
-            .withColumn("page", F.coalesce(bodies.page_value(F.col("_f.page")), F.lit("")))
-            .withColumn("user_id", bodies.user_id_value(F.col("_f.user_id")))
-            .withColumn("session_id", bodies.session_id_value(F.col("_f.session_id")))
-            .withColumn("user_id_is_string",
-                        bodies.user_id_sent_as_string(F.col("_f.user_id")))
-            .drop("_f"))
+    kinds = with_fields.withColumns({
+        "_pk": bodies.kind_of(F.col("_f.page")),
+        "_uk": bodies.kind_of(F.col("_f.user_id")),
+        "_sk": bodies.kind_of(F.col("_f.session_id"))})
+    return (kinds.withColumns({
+        "page": F.coalesce(bodies.page_value(F.col("_f.page"), F.col("_pk")), F.lit("")),
+        "user_id": bodies.user_id_value(F.col("_f.user_id"), F.col("_uk")),
+        "session_id": bodies.session_id_value(F.col("_f.session_id"), F.col("_sk")),
+        "user_id_is_string": bodies.user_id_sent_as_string(F.col("_f.user_id"), F.col("_uk"))})
+        .drop("_f", "_pk", "_uk", "_sk"))
 
 
 def record_page_views(requests: DataFrame) -> DataFrame:
     """One ``page_views`` row per distinct request id.
 
     ``view_id`` is the request id and ``ts`` its earliest ``received_at``;
-    copies and redeliveries collapse into one row.  Bodies are parsed before
-    the shuffle, so only the three parsed fields travel with the key.
+    copies and redeliveries collapse into one row.  The raw rows are
+    hash-partitioned by request id first: the de-duplication needs that
+    shuffle anyway, the aggregate reuses it, and the CPU-heavy body parsing
+    then runs spread over all shuffle partitions whatever the file layout.
     """
-    parsed = parse_page_view_requests(requests.select("request_id", "received_at", "body"))
+    keyed = requests.select("request_id", "received_at", "body").repartition("request_id")
+    parsed = parse_page_view_requests(keyed)
     earliest = F.min_by(F.struct("page", "user_id", "session_id"), F.col("received_at"))
     return (parsed.groupBy(F.col("request_id").alias("view_id"))
             .agg(F.min("received_at").alias("ts"), earliest.alias("_v"))
