@@ -12,14 +12,16 @@ from venuelake.sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 pattern: str | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``base`` in file order, fixed schema.
 
-    Files named ``<name>.parquet`` are picked from ``base``, so one folder can
-    hold several tables; new files dropped there later are read as they come.
+    Files matching ``pattern`` (default ``<name>.parquet``) are picked from
+    ``base``, so one folder can hold several tables; files dropped there
+    later are read as they come, oldest first.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet")
+              .option("pathGlobFilter", pattern or f"{name}.parquet")
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
