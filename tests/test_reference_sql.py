@@ -7,13 +7,14 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_root
 from venuelake.operators.reference import available, reference_sql
-from venuelake.plans import catalogue, changes, reports, traffic
+from venuelake.plans import catalogue, changes, publish, reports, traffic
 
 JOBS = {
     **{name: getattr(reports, name) for name in dir(reports) if not name.startswith("_")},
     **{name: getattr(catalogue, name) for name in dir(catalogue) if not name.startswith("_")},
     **{name: getattr(traffic, name) for name in dir(traffic) if not name.startswith("_")},
     **{name: getattr(changes, name) for name in dir(changes) if not name.startswith("_")},
+    **{name: getattr(publish, name) for name in dir(publish) if not name.startswith("_")},
 }
 
 

@@ -14,13 +14,16 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 # Placeholders for derivations several statements share, and their files.
 _SHARED = {"__PAGE_VIEWS__": "page_views", "__API_LABELS__": "api_labels",
+           "__PAGE_VIEW_POSTS__": "page_view_posts", "__CITY_KEYS__": "city_keys",
+           "__SEARCHES__": "searches", "__PLATFORM_STATS__": "platform_stats",
            "__CREATE_OUTCOMES__": "create_outcomes", "__UPDATE_OUTCOMES__": "update_outcomes",
            "__CREATE_VENUES__": "create_venues",
            "__VENUE_CHANGE_OUTCOMES__": "venue_change_outcomes",
            "__REGISTRATION_OUTCOMES__": "registration_outcomes",
            "__CREDITED_VIEWS__": "credited_views", "__SESSIONIZED__": "sessionized"}
 # Statements that are both jobs and building blocks of other statements.
-_JOBS_TOO = {"create_venues", "venue_change_outcomes", "registration_outcomes"}
+_JOBS_TOO = {"create_venues", "venue_change_outcomes", "registration_outcomes",
+             "platform_stats"}
 
 
 def available() -> list[str]:
