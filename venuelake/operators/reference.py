@@ -16,6 +16,9 @@ SQL_DIR = Path(__file__).parent / "sql"
 _SHARED = {"__PAGE_VIEWS__": "page_views", "__API_LABELS__": "api_labels",
            "__PAGE_VIEW_POSTS__": "page_view_posts", "__CITY_KEYS__": "city_keys",
            "__SEARCHES__": "searches", "__PLATFORM_STATS__": "platform_stats",
+           "__POPULAR_VENUES__": "popular_venues", "__REGISTER_USERS__": "register_users",
+           "__STANDARDIZE_VENUE_CITIES__": "standardize_venue_cities",
+           "__VENUE_HISTORY__": "venue_history",
            "__CREATE_OUTCOMES__": "create_outcomes", "__UPDATE_OUTCOMES__": "update_outcomes",
            "__CREATE_VENUES__": "create_venues",
            "__VENUE_CHANGE_OUTCOMES__": "venue_change_outcomes",
@@ -23,7 +26,8 @@ _SHARED = {"__PAGE_VIEWS__": "page_views", "__API_LABELS__": "api_labels",
            "__CREDITED_VIEWS__": "credited_views", "__SESSIONIZED__": "sessionized"}
 # Statements that are both jobs and building blocks of other statements.
 _JOBS_TOO = {"create_venues", "venue_change_outcomes", "registration_outcomes",
-             "platform_stats"}
+             "platform_stats", "popular_venues", "register_users", "standardize_venue_cities",
+             "venue_history"}
 
 
 def available() -> list[str]:

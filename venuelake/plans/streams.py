@@ -48,9 +48,9 @@ def api_log_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
 def venue_views_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "hourly_views_stream")
     _run(counts.venue_views_hourly_stream(stream_table(spark, base, "page_view_requests"),
-                                          tables(spark, base).venues, f"{root}/table",
+                                          tables(spark, base).venues, root,
                                           f"{root}/checkpoint"))
-    return counts.hourly_views_table(spark, f"{root}/table")
+    return counts.hourly_views_table(spark, root)
 
 
 def api_error_alerts_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -33,22 +33,35 @@ HOURLY = T.StructType([T.StructField("venue_id", T.LongType()),
                        T.StructField("views", T.LongType())])
 
 
-def venue_views_hourly_stream(requests: DataFrame, venues: DataFrame, table_path: str,
+def venue_views_hourly_stream(requests: DataFrame, venues: DataFrame, root: str,
                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep views per catalogue venue and UTC hour current, late posts in their own hour."""
-    views = views_with_venue_id(_first_seen_views(requests)).where(F.col("venue_id").isNotNull())
-    credited = views.join(venues.select("venue_id"), "venue_id", "left_semi")
-    counts = (credited.groupBy("venue_id", F.date_trunc("hour", "ts").alias("hour_start"))
-              .agg(F.count(F.lit(1)).alias("views")))
+    """Keep views per catalogue venue and UTC hour current, late posts in their own hour.
 
+    Each micro-batch updates the page_views table under ``root/views`` (a
+    request's time is its earliest copy's, whatever the arrival order) and
+    recounts every hour of the venues it touched from that table; a venue's
+    hourly rows are written whole under the batch id.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_path, batch_id)
+        spark = batch.sparkSession
+        write_batch(batch, f"{root}/views", batch_id)
+        touched = (views_with_venue_id(batch).where(F.col("venue_id").isNotNull())
+                   .select("venue_id").distinct())
+        views = views_with_venue_id(page_views_table(spark, f"{root}/views"))
+        counts = (views.join(touched, "venue_id", "left_semi")
+                  .join(venues.select("venue_id"), "venue_id", "left_semi")
+                  .groupBy("venue_id", F.date_trunc("hour", "ts").alias("hour_start"))
+                  .agg(F.count(F.lit(1)).alias("views")))
+        write_batch(counts, f"{root}/hourly", batch_id)
 
-    return _start(counts, sink, checkpoint, trigger)
+    return _start(page_view_updates(requests), sink, checkpoint, trigger)
 
 
-def hourly_views_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, table_path, HOURLY), ["venue_id", "hour_start"])
+def hourly_views_table(spark: SparkSession, root: str) -> DataFrame:
+    """Current hourly counts: each venue's rows from the latest batch that touched it."""
+    rows = read_batches(spark, f"{root}/hourly", HOURLY)
+    newest = rows.groupBy("venue_id").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["venue_id", "batch"]).select("venue_id", "hour_start", "views")
 
 
 WINDOWS = T.StructType([T.StructField("window_start", T.TimestampType()),
