@@ -190,3 +190,23 @@ def test_forecast_one_row_per_city(spark, small_dir):
     keys = [r.city_key for r in out]
     assert len(keys) == len(set(keys))
     assert all(r.forecast_bookings >= 0 for r in out)
+
+
+def test_salted_co_view_pairs_match_plain_pairs(spark, small_dir, monkeypatch):
+    venues = read_table(spark, small_dir, "venues")
+    views = ingest.record_page_views(read_table(spark, small_dir, "page_view_requests"))
+    visits = (stats.credited_views(sessions.sessionized_views(views), venues)
+              .select("visitor", "session_no", "venue_id").distinct().collect())
+    by_visit = defaultdict(set)
+    for r in visits:
+        by_visit[(r.visitor, r.session_no)].add(r.venue_id)
+    expected = defaultdict(int)
+    for members in by_visit.values():
+        for a in members:
+            for b in members:
+                if a != b:
+                    expected[(a, b)] += 1
+    monkeypatch.setattr(sessions, "PAIR_BLOCK", 2)
+    got = {(r.venue_a, r.venue_b): r.sessions
+           for r in sessions.co_view_counts(venues, views).collect()}
+    assert got == dict(expected)

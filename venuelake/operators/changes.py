@@ -228,6 +228,12 @@ def venue_history(venues: DataFrame, users: DataFrame, changes: DataFrame) -> Da
     Version 0 is the stored row (``valid_from`` null) or the created row;
     each applied patch, in request order, makes the next version by carrying
     the latest non-null value of every field forward.
+
+    The carry-forward is a running scan per venue.  So that a venue with a
+    very large share of patches is not scanned in one task, its patches are
+    cut into UTC hours: each (venue, hour) is scanned on its own, and a small
+    per-hour table carries in the last non-null values and the version count
+    of the hours before it.
     """
     created = create_outcomes(venues, users, changes)
     base = (venues.select("venue_id", "owner_id", *PATCH_FIELDS,
@@ -238,23 +244,44 @@ def venue_history(venues: DataFrame, users: DataFrame, changes: DataFrame) -> Da
     catalogue = base.select("venue_id", "owner_id")
     applied = (update_outcomes(catalogue, changes).where(F.col("outcome") == "applied")
                .select("venue_id", "request_id", "received_at", *PATCH_FIELDS))
+    carried = ["owner_id", *PATCH_FIELDS]
     steps = (base.select("venue_id", "owner_id", *PATCH_FIELDS, "valid_from",
                          F.lit(0).alias("_stage"), F.lit(None).cast("bigint").alias("request_id"))
              .unionByName(applied.select("venue_id", F.lit(None).cast("bigint").alias("owner_id"),
                                          *PATCH_FIELDS, F.col("received_at").alias("valid_from"),
-                                         F.lit(1).alias("_stage"), "request_id")))
-    in_order = Window.partitionBy("venue_id").orderBy("_stage", "valid_from", "request_id")
-    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    versions = steps.select(
+                                         F.lit(1).alias("_stage"), "request_id"))
+             .withColumn("_hour", F.coalesce(F.date_trunc("hour", "valid_from"),
+                                             F.lit("0001-01-01").cast("timestamp"))))
+    chunk = ["venue_id", "_stage", "_hour"]
+    in_chunk = Window.partitionBy(*chunk).orderBy("valid_from", "request_id")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = steps.select(
+        *chunk, "valid_from",
+        F.row_number().over(in_chunk).alias("_pos"),
+        F.lead("valid_from").over(in_chunk).alias("_next"),
+        *[F.last(f, ignorenulls=True).over(running).alias(f"_run_{f}") for f in carried])
+    order = F.struct("valid_from", "request_id")
+    per_chunk = steps.groupBy(*chunk).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("valid_from").alias("_first"),
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f"_last_{f}")
+          for f in carried])
+    by_venue = Window.partitionBy("venue_id").orderBy("_stage", "_hour")
+    before = by_venue.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = per_chunk.select(
+        *chunk,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("venue_id")).alias("_total"),
+        F.lead("_first").over(by_venue).alias("_next_first"),
+        *[F.last(f"_last_{f}", ignorenulls=True).over(before).alias(f"_carry_{f}")
+          for f in carried])
+    versions = scanned.join(chunks, chunk).select(
         "venue_id",
-        (F.row_number().over(in_order) - 1).alias("version"),
+        (F.col("_offset") + F.col("_pos") - 1).cast("int").alias("version"),
         "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-        F.last("owner_id", ignorenulls=True).over(running).alias("owner_id"),
-        *[F.last(f, ignorenulls=True).over(running).alias(f) for f in PATCH_FIELDS])
-    return (versions.withColumn("is_current", F.col("version") == F.max("version").over(
-                Window.partitionBy("venue_id")))
-            .select(*HISTORY_COLUMNS))
+        F.coalesce("_next", "_next_first").alias("valid_to"),
+        (F.col("_offset") + F.col("_pos") == F.col("_total")).alias("is_current"),
+        *[F.coalesce(f"_run_{f}", f"_carry_{f}").alias(f) for f in carried])
+    return versions.select(*HISTORY_COLUMNS)
 
 
 def venue_snapshot_as_of(history: DataFrame, as_of) -> DataFrame:

@@ -113,10 +113,14 @@ def owners(users: DataFrame) -> DataFrame:
 
 
 def lowest_venue_per_owner(venues: DataFrame) -> DataFrame:
-    """Each owner's lowest-id venue: one row per owner_id, all venue columns."""
-    first = Window.partitionBy("owner_id").orderBy("venue_id")
-    return (venues.withColumn("_rn", F.row_number().over(first))
-            .where(F.col("_rn") == 1).drop("_rn"))
+    """Each owner's lowest-id venue: one row per owner_id, all venue columns.
+
+    The minimum is a partial aggregate, and the rows are picked by a join on
+    the unique venue id, so an owner with a very large portfolio is never
+    gathered into one task.
+    """
+    lowest = venues.groupBy("owner_id").agg(F.min("venue_id").alias("venue_id"))
+    return venues.join(lowest, ["owner_id", "venue_id"], "left_semi")
 
 
 def venues_by_owner(users: DataFrame, venues: DataFrame) -> DataFrame:
