@@ -32,6 +32,19 @@ def parse_page_view_requests(requests: DataFrame) -> DataFrame:
         .drop("_f", "_pk", "_uk", "_sk"))
 
 
+def spread_for_parsing(requests: DataFrame) -> DataFrame:
+    """Raw posts spread over at least the cluster's default parallelism.
+
+    Parsing is CPU-bound; a few large unsplittable files would otherwise be
+    parsed by a few tasks.  Inputs that already have enough splits are left
+    as they are, so large tables pay no extra shuffle.
+    """
+    wanted = requests.sparkSession.sparkContext.defaultParallelism
+    if requests.rdd.getNumPartitions() >= wanted:
+        return requests
+    return requests.repartition(wanted)
+
+
 def record_page_views(requests: DataFrame) -> DataFrame:
     """One ``page_views`` row per distinct request id.
 
@@ -55,7 +68,8 @@ def page_view_body_quality(requests: DataFrame) -> DataFrame:
     A request counts on the UTC day of its earliest ``received_at``; ``rows``
     counts every table row on the day of its own ``received_at``.
     """
-    parsed = parse_page_view_requests(requests.select("request_id", "received_at", "body"))
+    keyed = requests.select("request_id", "received_at", "body").repartition("request_id")
+    parsed = parse_page_view_requests(keyed)
     rows_per_day = (parsed.groupBy(F.to_date("received_at").alias("day"))
                     .agg(F.count(F.lit(1)).alias("rows")))
     first = F.min_by(F.struct("body_ok", "page", "user_id", "session_id",
