@@ -137,3 +137,25 @@ def payment_reconciliation(bookings: DataFrame) -> DataFrame:
              .when(payment.isNotNull() & F.col("payment.fee").isNull(), "missing_fee"))
     return (bookings.select("booking_id", "status", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
+
+
+def venue_occupancy_calendar(venues: DataFrame, bookings: DataFrame,
+                             hours_per_day: int = 24) -> DataFrame:
+    """Per catalogue venue and event date with realised bookings: how full the day is.
+
+    Reports bookings, booked hours, guests in total and at most, the venue's
+    capacity, and two flags for the operations team: a single booking with
+    more guests than the capacity, and more hours booked than the day has.
+    """
+    realised = bookings.where(_realised())
+    per_day = realised.groupBy("venue_id", "event_date").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum(F.col("hours").cast("bigint")).alias("booked_hours"),
+        F.sum(F.col("guests").cast("bigint")).alias("total_guests"),
+        F.max("guests").alias("max_guests"))
+    return (per_day.join(venues.select("venue_id", "capacity"), "venue_id")
+            .select("venue_id", "event_date", "bookings", "booked_hours", "total_guests",
+                    "max_guests", "capacity",
+                    F.coalesce(F.col("max_guests") > F.col("capacity"), F.lit(False))
+                    .alias("over_capacity"),
+                    (F.col("booked_hours") > hours_per_day).alias("over_hours")))

@@ -93,6 +93,11 @@ def double_bookings(spark: SparkSession, base: str) -> DataFrame:
     return bookings.double_bookings(t.venues, t.bookings)
 
 
+def venue_occupancy_calendar(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return bookings.venue_occupancy_calendar(t.venues, t.bookings)
+
+
 def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return bookings.payment_reconciliation(tables(spark, base).bookings)
 
