@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from venuelake.operators import engagement, graph, ingest, learning, sessions, sketches, stats, traffic
+from venuelake.operators import graph, ingest, learning, sessions, sketches, stats, traffic
 from venuelake.sources.tables import read_table
 
 

@@ -1,6 +1,5 @@
 """Numeric ids, endpoint labels and social sign-in outcomes."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from venuelake.functions.ids import resolve_numeric_id, venue_page_id

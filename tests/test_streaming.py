@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from venuelake.operators import changes, engagement, ingest, sessions, stats, traffic
+from venuelake.operators import changes, ingest, sessions, stats, traffic
 from venuelake.plans import streams
 from venuelake.sources.tables import read_table
 from venuelake.streaming import ingest as stream_ingest

@@ -16,11 +16,6 @@ def nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda s: unicodedata.normalize("NFC", s), na_action="ignore")
 
 
-def nfc_when_needed(col: Column) -> Column:
-    """NFC, skipping the Python round trip for pure ASCII values in the same batch."""
-    return F.when(col.rlike(r"^[\x00-\x7F]*$"), col).otherwise(nfc(col))
-
-
 def collapse_space(col: Column) -> Column:
     """Outer white space removed, inner runs of white space made one space."""
     return F.trim(F.regexp_replace(col, r"(?U)\s+", " "))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions.ids import VENUE_PAGE_PATTERN, venue_page_id
-from venuelake.functions.text import city_key, collapse_space, nfc_when_needed
+from venuelake.functions.text import city_key, collapse_space, nfc
 from venuelake.functions.urls import first_param, query_params, query_part
 
 def _zero():
@@ -15,7 +15,7 @@ def _zero():
 
 def normalise_term(col: F.Column) -> F.Column:
     """NFC, trimmed, space-collapsed and lower-cased; empty gives null."""
-    cleaned = F.lower(collapse_space(nfc_when_needed(col)))
+    cleaned = F.lower(collapse_space(nfc(col)))
     return F.when(cleaned != "", cleaned)
 
 

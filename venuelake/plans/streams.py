@@ -8,7 +8,6 @@ be consumed and returns the table it maintains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuelake.plans.inputs import tables
 from venuelake.session import scratch_path
