@@ -12,6 +12,13 @@ def tables(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def page_views(spark: SparkSession, base: str) -> DataFrame:
-    """The ``page_views`` table derived from the raw posts under ``base``."""
-    return record_page_views(Tables(spark, base).page_view_requests)
+def page_views(spark: SparkSession, base: str, materialize: bool = False) -> DataFrame:
+    """The ``page_views`` table derived from the raw posts under ``base``.
+
+    Jobs that read page views along several branches ask for it
+    ``materialize``-d: the derivation (parse and de-duplication of the largest
+    table) then runs once and is checkpointed to the shared folder, instead of
+    once per branch.
+    """
+    views = record_page_views(Tables(spark, base).page_view_requests)
+    return views.checkpoint(eager=True) if materialize else views

@@ -140,15 +140,15 @@ def trending_venues(spark: SparkSession, base: str) -> DataFrame:
 
 
 def venue_view_rank_daily(spark: SparkSession, base: str) -> DataFrame:
-    return engagement.venue_view_rank_daily(tables(spark, base).venues, page_views(spark, base))
+    return engagement.venue_view_rank_daily(tables(spark, base).venues, page_views(spark, base, materialize=True))
 
 
 def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
-    return engagement.daily_active_users(page_views(spark, base))
+    return engagement.daily_active_users(page_views(spark, base, materialize=True))
 
 
 def new_vs_returning_visitors(spark: SparkSession, base: str) -> DataFrame:
-    return engagement.new_vs_returning_visitors(page_views(spark, base))
+    return engagement.new_vs_returning_visitors(page_views(spark, base, materialize=True))
 
 
 def signup_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +158,7 @@ def signup_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def visit_to_booking_conversion(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    return engagement.visit_to_booking_conversion(t.venues, page_views(spark, base), t.bookings)
+    return engagement.visit_to_booking_conversion(t.venues, page_views(spark, base, materialize=True), t.bookings)
 
 
 def booking_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -169,23 +169,23 @@ def booking_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- sessions and graphs
 
 def sessionize_page_views(spark: SparkSession, base: str) -> DataFrame:
-    return sessions.sessionize_page_views(page_views(spark, base))
+    return sessions.sessionize_page_views(page_views(spark, base, materialize=True))
 
 
 def session_summary(spark: SparkSession, base: str) -> DataFrame:
-    return sessions.session_summary(tables(spark, base).venues, page_views(spark, base))
+    return sessions.session_summary(tables(spark, base).venues, page_views(spark, base, materialize=True))
 
 
 def co_viewed_venues(spark: SparkSession, base: str) -> DataFrame:
-    return sessions.co_viewed_venues(tables(spark, base).venues, page_views(spark, base))
+    return sessions.co_viewed_venues(tables(spark, base).venues, page_views(spark, base, materialize=True))
 
 
 def venue_co_view_rank(spark: SparkSession, base: str) -> DataFrame:
-    return graph.venue_co_view_rank(tables(spark, base).venues, page_views(spark, base))
+    return graph.venue_co_view_rank(tables(spark, base).venues, page_views(spark, base, materialize=True))
 
 
 def visitor_identity_graph(spark: SparkSession, base: str) -> DataFrame:
-    return graph.visitor_identity_graph(page_views(spark, base))
+    return graph.visitor_identity_graph(page_views(spark, base, materialize=True))
 
 
 # ---------------------------------------------------------------- search and referrals
