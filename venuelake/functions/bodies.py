@@ -5,7 +5,9 @@ around it allowed.  Spark's JSON readers stop after the first value and ignore
 what follows, so strictness is checked separately: wrapping the body as
 ``[body]`` only parses when whatever follows the value starts with ``]``, and
 wrapping it as ``{"k":body}`` only parses when it starts with ``,`` or ``}``.
-Both hold only when nothing follows.  The fields are then read as VARIANT so
+Both hold only when nothing follows.  Bodies with no inner braces or brackets
+skip those two parses: their only closing brace is their last character.
+The fields are read as VARIANT so
 their JSON types stay visible (a repeated key keeps its last value).
 """
 
@@ -23,14 +25,9 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _BIGINT_DOUBLE_LIMIT = 9.223372036854775e18
 
 
-# A flat JSON object whose values are strings, numbers, booleans or null,
-# matched in full; bodies of this shape need no further structural check.
-_STR = r'"(?:[^"\\\x00-\x1F]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
-_NUM = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_VALUE = rf"(?:{_STR}|{_NUM}|true|false|null)"
-_WS = r"[ \t\r\n]*+"
-_MEMBER = rf"{_STR}{_WS}:{_WS}{_VALUE}"
-FLAT_OBJECT = rf"^{_WS}\{{{_WS}(?:{_MEMBER}{_WS}(?:,{_WS}{_MEMBER}{_WS})*+)?\}}{_WS}$"
+# An object with no other braces or brackets anywhere: its only '}' is the
+# last character, so once the strict reader accepts it nothing can follow it.
+FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}\[\]]*\}[ \t\r\n]*$"
 
 
 def body_is_object(body: Column, fields: Column) -> Column:
@@ -41,12 +38,14 @@ def body_is_object(body: Column, fields: Column) -> Column:
     """
     as_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     as_member = F.json_object_keys(F.concat(F.lit('{"k":'), body, F.lit("}")))
+    strict = fields["_corrupt"].isNull()
     structural = (F.coalesce(body.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
                   & F.coalesce(as_array == 1, F.lit(False))
-                  & as_member.isNotNull()
-                  & fields["_corrupt"].isNull())
-    # Most bodies are flat objects; the regular expression settles them alone.
-    return F.when(body.rlike(FLAT_OBJECT), F.lit(True)).otherwise(F.coalesce(structural, F.lit(False)))
+                  & as_member.isNotNull())
+    # Most bodies are flat objects, settled by one character scan; only the
+    # others pay for the two wrapped parses.
+    return F.coalesce(strict & F.when(body.rlike(FLAT_OBJECT), F.lit(True)).otherwise(structural),
+                      F.lit(False))
 
 
 def body_fields(body: Column) -> Column:
