@@ -210,3 +210,28 @@ def test_salted_co_view_pairs_match_plain_pairs(spark, small_dir, monkeypatch):
     got = {(r.venue_a, r.venue_b): r.sessions
            for r in sessions.co_view_counts(venues, views).collect()}
     assert got == dict(expected)
+
+
+def test_recommendations_recover_held_out_bookings(spark, mid_dir):
+    """Hide each repeat customer's last booking; the unseen ones should be recovered
+    at least as often as ten random venues would."""
+    from pyspark.sql import Window
+    venues = read_table(spark, mid_dir, "venues")
+    bookings = read_table(spark, mid_dir, "bookings")
+    views = ingest.record_page_views(read_table(spark, mid_dir, "page_view_requests"))
+    last = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.desc("booking_id"))
+    ranked = (bookings.withColumn("_rn", F.row_number().over(last))
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("user_id"))))
+    held = ranked.where("_rn = 1 and _n >= 2").select("user_id", "venue_id", "created_at")
+    train_bookings = ranked.where("not (_rn = 1 and _n >= 2)").drop("_rn", "_n")
+    cut = held.select("user_id", F.col("created_at").alias("_cut"))
+    train_views = (views.join(cut, "user_id", "left")
+                   .where(F.col("_cut").isNull() | (F.col("ts") < F.col("_cut"))).drop("_cut"))
+    recs = learning.venue_recommendations(venues, train_views, train_bookings)
+    seen = learning.interaction_strength(venues, train_views, train_bookings)
+    targets = held.join(seen, ["user_id", "venue_id"], "left_anti").join(
+        venues.select("venue_id"), "venue_id", "left_semi").cache()
+    n = targets.count()
+    hits = targets.join(recs, ["user_id", "venue_id"], "left_semi").count()
+    assert n > 100
+    assert hits / n >= 10 / venues.count()

@@ -27,12 +27,13 @@ def interaction_strength(venues: DataFrame, page_views: DataFrame,
 
 
 def venue_recommendations(venues: DataFrame, page_views: DataFrame, bookings: DataFrame,
-                          k: int = 10, rank: int = 16, max_iter: int = 10,
-                          reg: float = 0.05, alpha: float = 10.0, seed: int = 7,
+                          k: int = 10, rank: int = 4, max_iter: int = 10,
+                          reg: float = 0.5, alpha: float = 1.0, seed: int = 7,
                           light_user_seen: int = 50) -> DataFrame:
     """Top ``k`` unseen catalogue venues per signed-in user from implicit-feedback ALS.
 
-    Views and bookings are the implicit signal.  Every user gets ``k`` plus
+    Views and bookings are the implicit signal.  The defaults were picked on
+    held-out next bookings (each user's last booking hidden).  Every user gets ``k`` plus
     ``light_user_seen`` candidates; users who have seen more venues than that
     are scored again with enough candidates to cover everything they have
     seen, so seen venues are always removed and ``k`` remain when possible.
