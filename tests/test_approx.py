@@ -235,3 +235,29 @@ def test_recommendations_recover_held_out_bookings(spark, mid_dir):
     hits = targets.join(recs, ["user_id", "venue_id"], "left_semi").count()
     assert n > 100
     assert hits / n >= 10 / venues.count()
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark, mid_dir):
+    """Forecast each of four months from the history before it; over those months the
+    trend's mean absolute error is below that of repeating last month's bookings."""
+    import datetime as dt
+    from venuelake.functions.text import city_key
+    venues = read_table(spark, mid_dir, "venues")
+    bookings = read_table(spark, mid_dir, "bookings")
+    views = ingest.record_page_views(read_table(spark, mid_dir, "page_view_requests")).cache()
+    cities = venues.select("venue_id", city_key(F.col("city")).alias("city_key"))
+    actual = (bookings.join(cities, "venue_id")
+              .groupBy("city_key", F.trunc(F.to_date("created_at"), "month").alias("forecast_month"))
+              .agg(F.count(F.lit(1)).alias("actual")))
+    trend_err = naive_err = 0.0
+    for month in ("2026-03-01", "2026-04-01", "2026-05-01", "2026-06-01"):
+        before = F.lit(month).cast("timestamp")
+        f = learning.demand_forecast_by_city(
+            venues, views.where(F.col("ts") < before), bookings.where(F.col("created_at") < before),
+            forecast_month=dt.date.fromisoformat(month))
+        row = (f.join(actual, ["city_key", "forecast_month"], "left").fillna(0, ["actual"])
+               .agg(F.sum(F.abs(F.col("forecast_bookings") - F.col("actual"))),
+                    F.sum(F.abs(F.col("last_month_bookings") - F.col("actual")))).first())
+        trend_err += row[0]
+        naive_err += row[1]
+    assert trend_err < naive_err

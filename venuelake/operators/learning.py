@@ -66,13 +66,15 @@ def venue_recommendations(venues: DataFrame, page_views: DataFrame, bookings: Da
 
 
 def demand_forecast_by_city(venues: DataFrame, page_views: DataFrame, bookings: DataFrame,
-                            history_months: int = 6) -> DataFrame:
+                            history_months: int = 12, forecast_month=None) -> DataFrame:
     """Next month's bookings per city key from a least-squares trend of recent months.
 
     Monthly bookings per city (by the venue's normalised city) over the last
     ``history_months`` complete months before the forecast month are fitted
     with a straight line; the forecast is the line's next value, never below
     zero.  Last month's bookings and views are reported beside it.
+    ``forecast_month`` (a date) defaults to the month after the last booking;
+    an earlier month evaluates the method on held-out history.
     """
     cities = venues.select("venue_id", city_key(F.col("city")).alias("city_key"))
     monthly_bookings = (bookings.join(cities, "venue_id")
@@ -84,8 +86,13 @@ def demand_forecast_by_city(venues: DataFrame, page_views: DataFrame, bookings:
                      .agg(F.count(F.lit(1)).alias("views"))
                      .join(cities, "venue_id")
                      .groupBy("city_key", "month").agg(F.sum("views").alias("views")))
-    last = bookings.agg(F.trunc(F.to_date(F.max("created_at")), "month").alias("m"))
-    target = last.select(F.add_months("m", 1).alias("forecast_month"), F.lit(1).alias("_one"))
+    if forecast_month is None:
+        last = bookings.agg(F.trunc(F.to_date(F.max("created_at")), "month").alias("m"))
+        target = last.select(F.add_months("m", 1).alias("forecast_month"), F.lit(1).alias("_one"))
+    else:
+        target = bookings.sparkSession.range(1).select(
+            F.trunc(F.lit(forecast_month).cast("date"), "month").alias("forecast_month"),
+            F.lit(1).alias("_one"))
     grid = (cities.select("city_key").distinct().withColumn("_one", F.lit(1))
             .join(F.broadcast(target), "_one")
             .withColumn("_t", F.explode(F.sequence(F.lit(1), F.lit(history_months))))
