@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions.ids import resolve_numeric_id
+from venuelake.functions.percentiles import nearest_rank_summary
 from venuelake.functions.text import city_key, clean_spelling
 
 
@@ -94,3 +95,20 @@ def write_catalogue_export(export: DataFrame, path: str) -> None:
     """Write JSON lines, one folder per city; the previous export is replaced whole."""
     (export.withColumn("city_folder", F.col("city"))
      .write.mode("overwrite").partitionBy("city_folder").json(path))
+
+
+def category_price_bands(venues: DataFrame) -> DataFrame:
+    """Per category and city key: priced venues and nearest-rank quartiles of the hourly price.
+
+    Owners and the sales team use the bands to position a listing's price
+    against comparable venues.  Venues without a price are left out.
+    """
+    priced = (venues.where(F.col("price_per_hour").isNotNull())
+              .select("category", city_key(F.col("city")).alias("city_key"),
+                      F.col("price_per_hour").alias("price")))
+    bands = nearest_rank_summary(priced, ["category", "city_key"], "price",
+                                 {"p25_price": 25, "p50_price": 50, "p75_price": 75},
+                                 extra=True)
+    return bands.select("category", "city_key", F.col("n").alias("venues"),
+                        F.col("min").alias("min_price"), "p25_price", "p50_price",
+                        "p75_price", F.col("max").alias("max_price"))

@@ -93,7 +93,7 @@ def visitor_identity_graph(page_views: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_iter: int = 400, block: int = 10) -> DataFrame:
+                      max_iter: int = 400, block: int = 20) -> DataFrame:
     """PageRank over weighted directed edges ``src, dst, w``; nodes are the edge sources.
 
     score(b) = (1 - d) / V + d * sum over a of score(a) * w(a, b) / W(a).

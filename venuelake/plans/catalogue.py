@@ -32,6 +32,10 @@ def standardize_venue_cities(spark: SparkSession, base: str) -> DataFrame:
     return catalog.standardize_venue_cities(tables(spark, base).venues)
 
 
+def category_price_bands(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.category_price_bands(tables(spark, base).venues)
+
+
 def export_venue_catalogue(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Write the public catalogue as JSON lines per city and return the exported rows."""
     export = catalog.venue_catalogue_export(tables(spark, base).venues)
