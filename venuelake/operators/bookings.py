@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions.percentiles import nearest_rank_summary
+from venuelake.functions.time import utc_day, utc_month
 
 MONEY = "decimal(28,2)"
 REALISED = ("confirmed", "completed")
@@ -59,7 +60,7 @@ def owner_revenue_report(venues: DataFrame, bookings: DataFrame) -> DataFrame:
 def revenue_by_month(bookings: DataFrame) -> DataFrame:
     """Monthly booking volume and amounts by currency code and status, all bookings."""
     return (bookings
-            .withColumn("month", F.trunc(F.to_date("created_at"), "month"))
+            .withColumn("month", utc_month("created_at"))
             .withColumn("currency_code", currency_code(F.col("currency")))
             .groupBy("month", "currency_code", "status").agg(
                 F.count(F.lit(1)).alias("bookings"),
@@ -92,7 +93,7 @@ def booking_lead_time_stats(venues: DataFrame, bookings: DataFrame) -> DataFrame
     """Per venue category: days from booking to event, nearest-rank p50 and p90, min, max, mean."""
     leads = (_with_category(venues, bookings)
              .select("category",
-                     F.datediff("event_date", F.to_date("created_at")).alias("lead_days")))
+                     F.datediff("event_date", utc_day("created_at")).alias("lead_days")))
     summary = nearest_rank_summary(leads, ["category"], "lead_days",
                                    {"p50_days": 50, "p90_days": 90})
     return summary.select(

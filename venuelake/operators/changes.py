@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions.text import email_is_valid, normalize_email
+from venuelake.functions.time import utc_hour
 
 PATCH_FIELDS = ["name", "city", "category", "capacity", "price_per_hour", "description"]
 VENUE_COLUMNS = ["venue_id", "owner_id", "name", "city", "address", "category", "capacity",
@@ -250,7 +251,7 @@ def venue_history(venues: DataFrame, users: DataFrame, changes: DataFrame) -> Da
              .unionByName(applied.select("venue_id", F.lit(None).cast("bigint").alias("owner_id"),
                                          *PATCH_FIELDS, F.col("received_at").alias("valid_from"),
                                          F.lit(1).alias("_stage"), "request_id"))
-             .withColumn("_hour", F.coalesce(F.date_trunc("hour", "valid_from"),
+             .withColumn("_hour", F.coalesce(utc_hour("valid_from"),
                                              F.lit("0001-01-01").cast("timestamp"))))
     chunk = ["venue_id", "_stage", "_hour"]
     in_chunk = Window.partitionBy(*chunk).orderBy("valid_from", "request_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import bodies
+from venuelake.functions.time import utc_day
 
 PAGE_VIEW_COLUMNS = ["view_id", "ts", "page", "user_id", "session_id"]
 
@@ -70,13 +71,13 @@ def page_view_body_quality(requests: DataFrame) -> DataFrame:
     """
     keyed = requests.select("request_id", "received_at", "body").repartition("request_id")
     parsed = parse_page_view_requests(keyed)
-    rows_per_day = (parsed.groupBy(F.to_date("received_at").alias("day"))
+    rows_per_day = (parsed.groupBy(utc_day("received_at").alias("day"))
                     .agg(F.count(F.lit(1)).alias("rows")))
     first = F.min_by(F.struct("body_ok", "page", "user_id", "session_id",
                               "user_id_is_string"), F.col("received_at"))
     per_request = (parsed.groupBy("request_id")
                    .agg(F.min("received_at").alias("ts"), first.alias("_r"))
-                   .select(F.to_date("ts").alias("day"), "_r.*"))
+                   .select(utc_day("ts").alias("day"), "_r.*"))
     requests_per_day = per_request.groupBy("day").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(~F.col("body_ok")).alias("bad_body"),
@@ -95,7 +96,7 @@ def page_view_body_quality(requests: DataFrame) -> DataFrame:
 
 def page_views_in_days(page_views: DataFrame, start_day, end_day) -> DataFrame:
     """``page_views`` rows whose UTC day lies in [start_day, end_day], with ``day`` added."""
-    day = F.to_date("ts")
+    day = utc_day("ts")
     return (page_views.withColumn("day", day)
             .where((F.col("day") >= F.lit(start_day)) & (F.col("day") <= F.lit(end_day)))
             .select("view_id", "ts", "day", "page", "user_id", "session_id"))

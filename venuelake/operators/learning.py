@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions.ranking import global_row_number
 from venuelake.functions.text import city_key
+from venuelake.functions.time import utc_month
 from venuelake.operators.stats import views_with_venue_id
 
 BOOKING_WEIGHT = 5.0
@@ -78,16 +79,16 @@ def demand_forecast_by_city(venues: DataFrame, page_views: DataFrame, bookings:
     """
     cities = venues.select("venue_id", city_key(F.col("city")).alias("city_key"))
     monthly_bookings = (bookings.join(cities, "venue_id")
-                        .groupBy("city_key", F.trunc(F.to_date("created_at"), "month")
+                        .groupBy("city_key", utc_month("created_at")
                                  .alias("month"))
                         .agg(F.count(F.lit(1)).alias("bookings")))
     monthly_views = (views_with_venue_id(page_views).where(F.col("venue_id").isNotNull())
-                     .groupBy("venue_id", F.trunc(F.to_date("ts"), "month").alias("month"))
+                     .groupBy("venue_id", utc_month("ts").alias("month"))
                      .agg(F.count(F.lit(1)).alias("views"))
                      .join(cities, "venue_id")
                      .groupBy("city_key", "month").agg(F.sum("views").alias("views")))
     if forecast_month is None:
-        last = bookings.agg(F.trunc(F.to_date(F.max("created_at")), "month").alias("m"))
+        last = bookings.agg(utc_month(F.max("created_at")).alias("m"))
         target = last.select(F.add_months("m", 1).alias("forecast_month"), F.lit(1).alias("_one"))
     else:
         target = bookings.sparkSession.range(1).select(

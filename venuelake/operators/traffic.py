@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions.ids import resolve_numeric_id
 from venuelake.functions.percentiles import nearest_rank_summary
+from venuelake.functions.time import utc_day, utc_hour
 
 
 def _strip_slashes(col: Column) -> Column:
@@ -93,7 +94,7 @@ def _errors() -> list[Column]:
 def endpoint_traffic(api_requests: DataFrame) -> DataFrame:
     """Daily requests, client errors and server errors per service and endpoint."""
     rows = distinct_requests(api_requests, "ts", "service", "method", "uri", "status")
-    labelled = rows.select(F.to_date("ts").alias("day"), "service", "status",
+    labelled = rows.select(utc_day("ts").alias("day"), "service", "status",
                            endpoint_label(F.col("service"), F.col("method"), F.col("uri"))
                            .alias("endpoint"))
     return labelled.groupBy("day", "service", "endpoint").agg(
@@ -121,7 +122,7 @@ def social_signin_summary(api_requests: DataFrame) -> DataFrame:
 def api_latency_percentiles(api_requests: DataFrame) -> DataFrame:
     """Daily nearest-rank p50, p95 and p99 and the maximum of duration_ms per endpoint."""
     rows = distinct_requests(api_requests, "ts", "service", "method", "uri", "duration_ms")
-    labelled = rows.select(F.to_date("ts").alias("day"), "duration_ms",
+    labelled = rows.select(utc_day("ts").alias("day"), "duration_ms",
                            endpoint_label(F.col("service"), F.col("method"), F.col("uri"))
                            .alias("endpoint"))
     summary = nearest_rank_summary(labelled, ["day", "endpoint"], "duration_ms",
@@ -134,7 +135,7 @@ def api_latency_percentiles(api_requests: DataFrame) -> DataFrame:
 def api_error_rate_hourly(api_requests: DataFrame) -> DataFrame:
     """Hourly requests, client and server errors and the server error rate per service."""
     rows = distinct_requests(api_requests, "ts", "service", "status")
-    return (rows.groupBy(F.date_trunc("hour", "ts").alias("hour"), "service")
+    return (rows.groupBy(utc_hour("ts").alias("hour"), "service")
             .agg(F.count(F.lit(1)).alias("request_count"), *_errors())
             .withColumn("error_rate",
                         (F.col("server_errors") / F.col("request_count")).cast("double")))
@@ -163,6 +164,6 @@ def labelled_request_log(api_requests: DataFrame) -> DataFrame:
     rows = distinct_requests(api_requests, "ts", "service", "method", "uri", "status",
                              "duration_ms")
     return rows.select(
-        "request_id", "ts", F.to_date("ts").alias("day"), "service", "method",
+        "request_id", "ts", utc_day("ts").alias("day"), "service", "method",
         endpoint_label(F.col("service"), F.col("method"), F.col("uri")).alias("endpoint"),
         "status", "duration_ms")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from venuelake.operators.stats import views_with_venue_id
+from venuelake.functions.time import utc_hour
 from venuelake.operators.engagement import visitor_key
 from venuelake.operators.ingest import parse_page_view_requests
 from venuelake.operators.sessions import sessionized_views
+from venuelake.operators.stats import views_with_venue_id
 from venuelake.streaming.ingest import page_view_updates, page_views_table
 from venuelake.streaming.io import latest_per_key, read_batches, write_batch
 
@@ -50,7 +51,7 @@ def venue_views_hourly_stream(requests: DataFrame, venues: DataFrame, root: str,
         views = views_with_venue_id(page_views_table(spark, f"{root}/views"))
         counts = (views.join(touched, "venue_id", "left_semi")
                   .join(venues.select("venue_id"), "venue_id", "left_semi")
-                  .groupBy("venue_id", F.date_trunc("hour", "ts").alias("hour_start"))
+                  .groupBy("venue_id", utc_hour("ts").alias("hour_start"))
                   .agg(F.count(F.lit(1)).alias("views")))
         write_batch(counts, f"{root}/hourly", batch_id)
 

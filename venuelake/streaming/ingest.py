@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from venuelake.functions.time import utc_day
 from venuelake.operators.ingest import parse_page_view_requests
 from venuelake.operators.traffic import endpoint_label
 from venuelake.sources.tables import PAGE_VIEWS
@@ -70,7 +71,7 @@ def api_log_ingest_stream(api_requests: DataFrame, table_path: str, checkpoint:
     file sink's commit log makes each batch's files visible exactly once.
     """
     labelled = (api_requests.dropDuplicates(["request_id"])
-                .select("request_id", "ts", F.to_date("ts").alias("day"), "service", "method",
+                .select("request_id", "ts", utc_day("ts").alias("day"), "service", "method",
                         endpoint_label(F.col("service"), F.col("method"), F.col("uri"))
                         .alias("endpoint"), "status", "duration_ms"))
     return (labelled.writeStream.format("parquet").outputMode("append")
