@@ -5,6 +5,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from venuelake.operators import changes, ingest, sessions, stats, traffic
@@ -141,3 +142,47 @@ def test_venue_changes_stream_is_sequential(spark, small_dir):
     assert got.keys() == catalogue.keys()
     for vid, row in catalogue.items():
         assert {k: got[vid][k] for k in row} == row, vid
+
+
+def _feed_in_parts(spark, table, order_col, parts, folder):
+    """Write ``table`` as ``parts`` files of consecutive ``order_col`` ranges, oldest first."""
+    ranked = table.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    source = os.path.join(folder, "source")
+    os.makedirs(source)
+    for i in range(1, parts + 1):
+        target = os.path.join(folder, f"stage-{i}")
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(target)
+        name = [f for f in os.listdir(target) if f.endswith(".parquet")][0]
+        os.link(os.path.join(target, name), os.path.join(source, f"part-{i}.parquet"))
+        time.sleep(0.05)
+    return source
+
+
+def test_register_users_stream_in_batches(spark, small_dir):
+    from venuelake.streaming import changes as stream_changes
+    users = read_table(spark, small_dir, "users")
+    regs = read_table(spark, small_dir, "registrations")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = _feed_in_parts(spark, regs, "request_id", 4, folder)
+    root = os.path.join(folder, "users")
+    for _ in range(2):  # the second run finds nothing new
+        src = stream_table(spark, source, "registrations", max_files_per_trigger=1,
+                           pattern="*.parquet")
+        stream_changes.register_users_stream(src, users, root, os.path.join(folder, "ckpt")) \
+            .awaitTermination()
+    same(stream_changes.users_table(spark, users, root), changes.register_users(users, regs))
+
+
+def test_venue_changes_stream_in_batches(spark, small_dir):
+    from venuelake.streaming import changes as stream_changes
+    venues = read_table(spark, small_dir, "venues")
+    users = read_table(spark, small_dir, "users")
+    feed = read_table(spark, small_dir, "venue_changes")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = _feed_in_parts(spark, feed, "request_id", 4, folder)
+    root = os.path.join(folder, "venues")
+    src = stream_table(spark, source, "venue_changes", max_files_per_trigger=1, pattern="*.parquet")
+    stream_changes.venue_changes_stream(src, venues, users, root,
+                                        os.path.join(folder, "ckpt")).awaitTermination()
+    in_batches = stream_changes.catalogue_table(spark, venues, root)
+    same(in_batches, streams.venue_changes_stream(spark, small_dir))
