@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from venuelake.operators.stats import views_with_venue_id
 BOOKING_WEIGHT = 5.0
 
 
+def _add_month(day: _dt.date) -> _dt.date:
+    """First day of the month after ``day``'s month."""
+    return (day.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
+
+
 def interaction_strength(venues: DataFrame, page_views: DataFrame,
                          bookings: DataFrame) -> DataFrame:
     """Per (user, catalogue venue): views plus ``BOOKING_WEIGHT`` per booking."""
@@ -88,14 +95,12 @@ def demand_forecast_by_city(venues: DataFrame, page_views: DataFrame, bookings:
                      .join(cities, "venue_id")
                      .groupBy("city_key", "month").agg(F.sum("views").alias("views")))
     if forecast_month is None:
-        last = bookings.agg(utc_month(F.max("created_at")).alias("m"))
-        target = last.select(F.add_months("m", 1).alias("forecast_month"), F.lit(1).alias("_one"))
+        last = bookings.agg(utc_month(F.max("created_at"))).first()[0]
+        forecast_month = None if last is None else _add_month(last)
     else:
-        target = bookings.sparkSession.range(1).select(
-            F.trunc(F.lit(forecast_month).cast("date"), "month").alias("forecast_month"),
-            F.lit(1).alias("_one"))
-    grid = (cities.select("city_key").distinct().withColumn("_one", F.lit(1))
-            .join(F.broadcast(target), "_one")
+        forecast_month = _dt.date.fromisoformat(str(forecast_month)[:10]).replace(day=1)
+    grid = (cities.select("city_key").distinct()
+            .withColumn("forecast_month", F.lit(forecast_month).cast("date"))
             .withColumn("_t", F.explode(F.sequence(F.lit(1), F.lit(history_months))))
             .withColumn("month", F.add_months("forecast_month", -F.col("_t"))))
     series = (grid.join(monthly_bookings, ["city_key", "month"], "left")

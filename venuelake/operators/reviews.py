@@ -31,16 +31,14 @@ def top_rated_venues(venues: DataFrame, reviews: DataFrame, k: int = 20,
         raise ValueError(f"k must not be negative, got {k}")
     per_venue = _known(venues, reviews).groupBy("venue_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("rating_sum"))
-    # The platform mean is one row; it joins every venue row on a constant key.
-    platform = per_venue.agg((F.sum("rating_sum") / F.sum("reviews")).alias("c"),
-                             F.lit(1).alias("_one"))
+    # The platform mean is a single number, read once and used as a literal.
+    c = per_venue.agg(F.sum("rating_sum") / F.sum("reviews")).first()[0]
     m = F.lit(float(prior_weight))
+    prior = F.lit(c).cast("double")
     scored = (per_venue.where(F.col("reviews") >= min_reviews)
-              .withColumn("_one", F.lit(1))
-              .join(F.broadcast(platform), "_one")
               .select("venue_id", "reviews",
                       (F.col("rating_sum") / F.col("reviews")).cast("double").alias("avg_rating"),
-                      ((F.col("rating_sum") + m * F.col("c")) / (F.col("reviews") + m))
+                      ((F.col("rating_sum") + m * prior) / (F.col("reviews") + m))
                       .cast("double").alias("score")))
     top = scored.orderBy(F.desc("score"), F.asc("venue_id")).limit(k)
     order = Window.orderBy(F.desc("score"), F.asc("venue_id"))
