@@ -186,3 +186,27 @@ def test_venue_changes_stream_in_batches(spark, small_dir):
                                         os.path.join(folder, "ckpt")).awaitTermination()
     in_batches = stream_changes.catalogue_table(spark, venues, root)
     same(in_batches, streams.venue_changes_stream(spark, small_dir))
+
+
+def test_hourly_views_and_sessions_over_shuffled_batches(spark, small_dir, page_views):
+    """Posts arrive in four interleaved files, so later batches bring earlier views."""
+    from venuelake.streaming import counts
+    requests = read_table(spark, small_dir, "page_view_requests")
+    venues = read_table(spark, small_dir, "venues")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = _feed_in_parts(spark, requests.withColumn("_order", F.pmod("request_id", F.lit(4))),
+                            "_order", 4, folder)
+    for job, name in ((counts.venue_views_hourly_stream, "hourly"),
+                      (counts.session_windows_stream, "sessions")):
+        src = stream_table(spark, source, "page_view_requests", max_files_per_trigger=1,
+                           pattern="*.parquet")
+        root = os.path.join(folder, name)
+        args = (src, venues, root) if name == "hourly" else (src, root)
+        job(*args, os.path.join(folder, f"ckpt-{name}")).awaitTermination()
+    hourly = (stats.credited_views(page_views, venues)
+              .groupBy("venue_id", F.date_trunc("hour", "ts").alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("views")))
+    same(counts.hourly_views_table(spark, os.path.join(folder, "hourly")), hourly)
+    expected = sessions.session_summary(venues, page_views).select(
+        "visitor", "start_ts", "end_ts", "views")
+    same(counts.sessions_table(spark, os.path.join(folder, "sessions")), expected)

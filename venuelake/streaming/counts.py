@@ -13,7 +13,8 @@ from venuelake.operators.ingest import parse_page_view_requests
 from venuelake.operators.sessions import sessionized_views
 from venuelake.operators.stats import views_with_venue_id
 from venuelake.streaming.ingest import page_view_updates, page_views_table
-from venuelake.streaming.io import latest_per_key, read_batches, write_batch
+from venuelake.streaming.io import (bucket_of, latest_per_key, read_batches, touched_buckets,
+                                    write_batch)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -39,16 +40,20 @@ def venue_views_hourly_stream(requests: DataFrame, venues: DataFrame, root: str,
     """Keep views per catalogue venue and UTC hour current, late posts in their own hour.
 
     Each micro-batch updates the page_views table under ``root/views`` (a
-    request's time is its earliest copy's, whatever the arrival order) and
+    request's time is its earliest copy's, whatever the arrival order),
+    bucketed by venue so it rereads only the buckets it touched, and
     recounts every hour of the venues it touched from that table; a venue's
     hourly rows are written whole under the batch id.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, f"{root}/views", batch_id)
-        touched = (views_with_venue_id(batch).where(F.col("venue_id").isNotNull())
-                   .select("venue_id").distinct())
-        views = views_with_venue_id(page_views_table(spark, f"{root}/views"))
+        # Only views naming a venue can count; copies of a post name the same venue.
+        keyed = (views_with_venue_id(batch).where(F.col("venue_id").isNotNull())
+                 .withColumn("bucket", bucket_of(F.col("venue_id"))))
+        write_batch(keyed.drop("venue_id"), f"{root}/views", batch_id, bucketed=True)
+        touched = keyed.select("venue_id").distinct()
+        views = views_with_venue_id(page_views_table(spark, f"{root}/views",
+                                                     touched_buckets(keyed)))
         counts = (views.join(touched, "venue_id", "left_semi")
                   .join(venues.select("venue_id"), "venue_id", "left_semi")
                   .groupBy("venue_id", utc_hour("ts").alias("hour_start"))
@@ -149,17 +154,19 @@ def session_windows_stream(requests: DataFrame, root: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep visitor sessions (30 minutes of inactivity) current as views stream in.
 
-    Each micro-batch updates the page_views table under ``root/views`` and
+    Each micro-batch updates the page_views table under ``root/views``
+    (bucketed by visitor, so it rereads only the buckets it touched) and
     re-sessionises only the visitors it touched, from all their views so far,
     so a late view can split or merge that visitor's sessions exactly.  The
     visitor's sessions are written whole under the batch id.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, f"{root}/views", batch_id)
+        keyed = batch.withColumn("bucket", bucket_of(visitor_key()))
+        write_batch(keyed, f"{root}/views", batch_id, bucketed=True)
         touched = batch.select(visitor_key().alias("visitor")).where(
             F.col("visitor").isNotNull()).distinct()
-        views = page_views_table(spark, f"{root}/views")
+        views = page_views_table(spark, f"{root}/views", touched_buckets(keyed))
         mine = (views.withColumn("_visitor", visitor_key())
                 .join(touched.withColumnRenamed("visitor", "_visitor"), "_visitor", "left_semi")
                 .drop("_visitor"))

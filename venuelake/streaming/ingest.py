@@ -41,9 +41,19 @@ def record_page_views_stream(requests: DataFrame, table_path: str, checkpoint: s
             .foreachBatch(sink).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def page_views_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The page_views table maintained by :func:`record_page_views_stream`."""
-    return latest_per_key(read_batches(spark, table_path, PAGE_VIEWS), ["view_id"]).select(
+def page_views_table(spark: SparkSession, table_path: str,
+                     buckets: list[int] | None = None) -> DataFrame:
+    """The page_views table maintained by :func:`record_page_views_stream`.
+
+    With ``buckets``, the table is a bucketed changelog and only those
+    buckets are read.
+    """
+    if buckets is None:
+        rows = read_batches(spark, table_path, PAGE_VIEWS)
+    else:
+        rows = (read_batches(spark, table_path, PAGE_VIEWS, bucketed=True)
+                .where(F.col("bucket").isin(buckets)).drop("bucket"))
+    return latest_per_key(rows, ["view_id"]).select(
         "view_id", "ts", "page", "user_id", "session_id")
 
 

@@ -28,15 +28,39 @@ def stream_table(spark: SparkSession, base: str, name: str,
     return reader.parquet(base)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch=<id>``, replacing a replayed batch."""
-    df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-        .parquet(f"{root}/batch={batch_id}")
+# Buckets of a keyed changelog: a micro-batch rereads only the buckets it touched.
+BUCKETS = 64
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def bucket_of(key: F.Column) -> F.Column:
+    """Changelog bucket of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int, bucketed: bool = False) -> None:
+    """Write one micro-batch's rows to ``root/batch=<id>``, replacing a replayed batch.
+
+    With ``bucketed`` the rows carry a ``bucket`` column and are written one
+    folder per bucket, so readers can prune to the buckets they need.
+    """
+    writer = df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    if bucketed:
+        writer = writer.partitionBy("bucket")
+    writer.parquet(f"{root}/batch={batch_id}")
+
+
+def touched_buckets(batch: DataFrame) -> list[int]:
+    """The distinct buckets of a micro-batch (at most ``BUCKETS`` small numbers)."""
+    return [r[0] for r in batch.select("bucket").distinct().collect()]
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+                 bucketed: bool = False) -> DataFrame:
     """All rows written by :func:`write_batch` under ``root``, with their ``batch``."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    extra = [T.StructField("batch", T.LongType())]
+    if bucketed:
+        extra.append(T.StructField("bucket", T.IntegerType()))
+    full = T.StructType(list(schema.fields) + extra)
     try:
         return spark.read.schema(full).parquet(root)
     except Exception as err:  # no batch written yet
