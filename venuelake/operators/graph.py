@@ -52,11 +52,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         low = smaller.groupBy("u").agg(F.min("v").alias("m"))
         linked = (smaller.join(low, "u").select(F.col("v").alias("x"), "m")
                   .unionByName(low.select(F.col("u").alias("x"), "m")))
-        nxt = _cut(canonical(linked, "x", "m"))
-        # Converged when a round leaves the edge set unchanged.
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _cut(canonical(linked, "x", "m"))
+        # Converged once the edges form stars: no node is both a root and a leaf.
+        leaves = e.select(F.col("v").alias("u"))
+        if leaves.join(e.select("u"), "u", "left_semi").limit(1).count() == 0:
             break
     # Every remaining edge links a node to the smallest node of its component.
     labels = e.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("label"))
