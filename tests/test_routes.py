@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from venuelake.functions.ids import resolve_numeric_id, venue_page_id
 from venuelake.operators.traffic import endpoint_label, social_signin_summary
 
+# Made-up raw ids as a client might send them in a path.
 IDS = [("7", 7), ("007", 7), ("+7", 7), ("1.9", 1), ("-1.9", -1), (".5", 0), ("1e2", 100),
        (" 7", 7), ("7.", 7), ("1.5e1", 15), ("abc", None), ("3abc", None), ("0x1A", None),
        ("NaN", None), ("1d", None), ("", None), (None, None), ("99999999999999999999", None),
@@ -25,6 +26,7 @@ def test_venue_page_rule(spark):
     assert got == [12, 7, None, None, None, None, None, None, None]
 
 
+# Made-up requests: (service, method, uri, expected endpoint).
 LABELS = [
     ("main", "OPTIONS", "/anything", "preflight"),
     ("main", "GET", "/api/venues/", "venues.list"),
