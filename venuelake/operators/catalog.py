@@ -92,8 +92,13 @@ def venue_catalogue_export(venues: DataFrame) -> DataFrame:
 
 
 def write_catalogue_export(export: DataFrame, path: str) -> None:
-    """Write JSON lines, one folder per city; the previous export is replaced whole."""
+    """Write JSON lines, one folder per city; the previous export is replaced whole.
+
+    Range partitioning by (city, venue id) lets each task write few city
+    folders while a very large city is still split over several tasks.
+    """
     (export.withColumn("city_folder", F.col("city"))
+     .repartitionByRange("city_folder", "venue_id")
      .write.mode("overwrite").partitionBy("city_folder").json(path))
 
 

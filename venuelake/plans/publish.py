@@ -72,7 +72,8 @@ def rebuild_page_views_range(spark: SparkSession, base: str, path: str | None =
     target = path or scratch_path(spark, "page_views_by_day")
     views = ingest.page_views_in_days(
         ingest.record_page_views(tables(spark, base).page_view_requests), start_day, end_day)
-    (views.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (views.repartitionByRange("day", "view_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
     day = F.col("day")
     return (spark.read.parquet(target)

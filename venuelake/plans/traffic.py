@@ -34,8 +34,13 @@ def user_api_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_request_log(log: DataFrame, path: str) -> None:
-    """Write the labelled log partitioned by day, replacing the whole table."""
-    log.write.mode("overwrite").partitionBy("day").parquet(path)
+    """Write the labelled log partitioned by day, replacing the whole table.
+
+    Rows are range-partitioned by (day, request_id) first, so each task writes
+    one or two day folders and a very busy day is split over several tasks.
+    """
+    (log.repartitionByRange("day", "request_id")
+     .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
 def ingest_api_requests(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
