@@ -18,7 +18,8 @@ def stream_table(spark: SparkSession, base: str, name: str,
 
     Files matching ``pattern`` (default ``<name>.parquet``) are picked from
     ``base``, so one folder can hold several tables; files dropped there
-    later are read as they come, oldest first.
+    later are read as they come, oldest first.  For a table kept as a folder
+    of part files, pass that folder as ``base`` and ``pattern="*.parquet"``.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", pattern or f"{name}.parquet")
