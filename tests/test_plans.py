@@ -1,5 +1,5 @@
-"""Physical plans: no cross products or row-at-a-time Python, pruned scans, one shuffle
-of the raw page-view posts."""
+"""Physical plans: no cross products or row-at-a-time Python, pruned scans, copies of a
+page-view post collapsed before they are shuffled."""
 
 import re
 
@@ -28,10 +28,11 @@ def test_no_cross_products_or_row_udfs(spark, small_dir, job):
         assert bad not in plan
 
 
-def test_page_views_shuffle_raw_posts_once(spark, small_dir):
+def test_page_view_copies_collapse_before_the_request_id_shuffle(spark, small_dir):
     plan = plan_of(ingest.record_page_views(Tables(spark, small_dir).page_view_requests))
-    assert plan.count("Exchange") == 1
-    assert "hashpartitioning(request_id" in plan
+    assert plan.count("hashpartitioning(request_id") == 1
+    below = plan.split("hashpartitioning(request_id")[1]
+    assert "partial_min_by" in below
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):

@@ -50,13 +50,13 @@ def record_page_views(requests: DataFrame) -> DataFrame:
     """One ``page_views`` row per distinct request id.
 
     ``view_id`` is the request id and ``ts`` its earliest ``received_at``;
-    copies and redeliveries collapse into one row.  The raw rows are
-    hash-partitioned by request id first: the de-duplication needs that
-    shuffle anyway, the aggregate reuses it, and the CPU-heavy body parsing
-    then runs spread over all shuffle partitions whatever the file layout.
+    copies and redeliveries collapse into one row.  Bodies are parsed where
+    the posts are read and copies are collapsed map-side before the shuffle
+    by request id, so even a request logged a huge number of times sends at
+    most one row per input partition to the task that owns its id.
     """
-    keyed = requests.select("request_id", "received_at", "body").repartition("request_id")
-    parsed = parse_page_view_requests(keyed)
+    raw = spread_for_parsing(requests.select("request_id", "received_at", "body"))
+    parsed = parse_page_view_requests(raw)
     earliest = F.min_by(F.struct("page", "user_id", "session_id"), F.col("received_at"))
     return (parsed.groupBy(F.col("request_id").alias("view_id"))
             .agg(F.min("received_at").alias("ts"), earliest.alias("_v"))
@@ -69,8 +69,8 @@ def page_view_body_quality(requests: DataFrame) -> DataFrame:
     A request counts on the UTC day of its earliest ``received_at``; ``rows``
     counts every table row on the day of its own ``received_at``.
     """
-    keyed = requests.select("request_id", "received_at", "body").repartition("request_id")
-    parsed = parse_page_view_requests(keyed)
+    raw = spread_for_parsing(requests.select("request_id", "received_at", "body"))
+    parsed = parse_page_view_requests(raw)
     rows_per_day = (parsed.groupBy(utc_day("received_at").alias("day"))
                     .agg(F.count(F.lit(1)).alias("rows")))
     first = F.min_by(F.struct("body_ok", "page", "user_id", "session_id",
