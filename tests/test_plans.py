@@ -29,6 +29,7 @@ def test_no_cross_products_or_row_udfs(spark, small_dir, job):
 
 
 def test_page_view_copies_collapse_before_the_request_id_shuffle(spark, small_dir):
+    spark.catalog.clearCache()  # a cached copy from another test would hide the plan
     plan = plan_of(ingest.record_page_views(Tables(spark, small_dir).page_view_requests))
     assert plan.count("hashpartitioning(request_id") == 1
     below = plan.split("hashpartitioning(request_id")[1]
@@ -36,6 +37,7 @@ def test_page_view_copies_collapse_before_the_request_id_shuffle(spark, small_di
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
+    spark.catalog.clearCache()
     t = Tables(spark, small_dir)
     views = ingest.record_page_views(t.page_view_requests)
     plan = plan_of(stats.venue_stats(t.venues, views, t.bookings, t.reviews))
