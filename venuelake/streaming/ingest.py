@@ -27,12 +27,19 @@ def page_view_updates(requests: DataFrame) -> DataFrame:
 
 
 def record_page_views_stream(requests: DataFrame, table_path: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None,
+                             dedup_within: str | None = None) -> StreamingQuery:
     """Continuously maintain the page_views table at ``table_path``.
 
     Each micro-batch writes the request ids it changed to its own batch
-    folder; :func:`page_views_table` reads the current row per id.
+    folder; :func:`page_views_table` reads the current row per id.  With
+    ``dedup_within`` (for example "1 hour") the job keeps bounded state
+    instead, see :func:`page_view_dedup_watermark_stream`.
     """
+    if dedup_within is not None:
+        return page_view_dedup_watermark_stream(requests, table_path, checkpoint,
+                                                delay=dedup_within, trigger=trigger)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_path, batch_id)
 
