@@ -210,3 +210,14 @@ def test_hourly_views_and_sessions_over_shuffled_batches(spark, small_dir, page_
     expected = sessions.session_summary(venues, page_views).select(
         "visitor", "start_ts", "end_ts", "views")
     same(counts.sessions_table(spark, os.path.join(folder, "sessions")), expected)
+
+
+def test_bounded_state_mode_keeps_every_request(spark, small_dir, page_views):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = stream_table(spark, small_dir, "page_view_requests")
+    stream_ingest.record_page_views_stream(src, os.path.join(folder, "t"), os.path.join(folder, "c"),
+                                           dedup_within="1 hour").awaitTermination()
+    written = spark.read.parquet(os.path.join(folder, "t"))
+    ids = sorted(r.view_id for r in written.select("view_id").distinct().collect())
+    assert ids == sorted(r.view_id for r in page_views.select("view_id").collect())
+    assert written.count() >= len(ids)
