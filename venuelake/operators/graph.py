@@ -117,7 +117,11 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                 .select("node", (F.lit(base) + F.lit(damping)
                                  * F.coalesce("_c", F.lit(0.0))).alias("score")))
 
-    score = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
+    # Start from the weight share of each node: on a symmetric graph that is the
+    # walk's stationary distribution without teleports, close to the fixed point.
+    total = out_weight.agg(F.sum("_W")).first()[0]
+    score = _cut(out_weight.select(F.col("src").alias("node"),
+                                   (F.col("_W") / F.lit(total)).alias("score")))
     done = 0
     while done < max_iter:
         for _ in range(block - 1):
