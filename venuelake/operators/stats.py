@@ -8,6 +8,8 @@ share of all views is split by the map-side partial aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,30 +83,27 @@ def platform_stats(users: DataFrame, venues: DataFrame, page_views: DataFrame,
                    bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Exactly one row of platform totals, even on empty input.
 
-    The five tables are stacked into one narrow relation tagged by source and
-    reduced by a single global aggregate, so distinct viewers and sessions are
-    counted over the whole input rather than summed per venue.
+    Each table is reduced by its own global aggregate (so only the page views
+    go through the distinct counting), and the one-row results are stacked and
+    folded into a single row; distinct viewers and sessions are counted over
+    the whole input rather than summed per venue.
     """
-    src = F.col("_src")
-    stacked = (
-        users.select(F.lit("u").alias("_src"))
-        .unionByName(venues.select(F.lit("v").alias("_src")), allowMissingColumns=True)
-        .unionByName(page_views.select(F.lit("p").alias("_src"), "user_id", "session_id"),
-                     allowMissingColumns=True)
-        .unionByName(bookings.select(F.lit("b").alias("_src"), "amount"),
-                     allowMissingColumns=True)
-        .unionByName(reviews.select(F.lit("r").alias("_src"), "rating"),
-                     allowMissingColumns=True))
-    return stacked.agg(
-        F.count_if(src == "u").alias("user_count"),
-        F.count_if(src == "v").alias("venue_count"),
-        F.count_if(src == "p").alias("view_count"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("session_id").alias("unique_sessions"),
-        F.count_if(src == "b").alias("booking_count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
-        F.count_if(src == "r").alias("review_count"),
-        F.avg(F.col("rating").cast("double")).alias("avg_rating"))
+    parts = [
+        users.agg(F.count(F.lit(1)).alias("user_count")),
+        venues.agg(F.count(F.lit(1)).alias("venue_count")),
+        page_views.agg(F.count(F.lit(1)).alias("view_count"),
+                       F.count_distinct("user_id").alias("unique_users"),
+                       F.count_distinct("session_id").alias("unique_sessions")),
+        bookings.agg(F.count(F.lit(1)).alias("booking_count"),
+                     F.coalesce(F.sum("amount"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue")),
+        reviews.agg(F.count(F.lit(1)).alias("review_count"),
+                    F.avg(F.col("rating").cast("double")).alias("avg_rating")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.agg(*[F.max(c).alias(c) for c in
+                         ("user_count", "venue_count", "view_count", "unique_users",
+                          "unique_sessions", "booking_count", "revenue", "review_count",
+                          "avg_rating")])
 
 
 def owners(users: DataFrame) -> DataFrame:
