@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions.ids import VENUE_PAGE_PATTERN, venue_page_id
 from venuelake.functions.text import city_key, collapse_space, nfc
+from venuelake.functions.time import utc_day
 from venuelake.functions.urls import first_param, query_params, query_part
 
 def _zero():
@@ -105,3 +106,42 @@ def unattributed_page_views(venues: DataFrame, page_views: DataFrame) -> DataFra
                           F.when(reason == "variant", F.col("_lenient")).alias("venue_id"),
                           "view_count")
             .groupBy("reason", "venue_id").agg(F.sum("view_count").alias("view_count")))
+
+
+def search_to_booking_conversion(venues: DataFrame, page_views: DataFrame,
+                                 bookings: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per searched city: signed-in searchers, and those who booked a venue of that city
+    within ``within_days`` days (168 hours for a week) after one of their searches.
+
+    Searches are reduced to each (user, city, UTC day)'s first and last search
+    time, and each booking is matched against the search days from
+    ``within_days`` before its own day, by an equi-join on (user, city, day),
+    so a user's searches are never paired with all of their bookings.
+    """
+    found = (searches(page_views)
+             .where(F.col("user_id").isNotNull() & F.col("city").isNotNull())
+             .select("user_id", F.col("city").alias("city_key"), "ts"))
+    search_days = (found.groupBy("user_id", "city_key", utc_day("ts").alias("day"))
+                   .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    span = F.expr(f"INTERVAL {within_days * 24} HOURS")
+    booked = (bookings.select("user_id", "venue_id", "created_at")
+              .join(venues.select("venue_id", city_key(F.col("city")).alias("city_key")),
+                    "venue_id")
+              .where(F.col("city_key").isNotNull())
+              .withColumn("_booked_day", utc_day("created_at"))
+              .withColumn("day", F.explode(F.sequence(
+                  F.date_sub("_booked_day", within_days), F.col("_booked_day")))))
+    matched = (booked.join(search_days, ["user_id", "city_key", "day"])
+               .where(F.when(F.col("day") == F.col("_booked_day"),
+                             F.col("first_ts") <= F.col("created_at"))
+                      .otherwise(F.col("last_ts") >= F.col("created_at") - span)))
+    converted = (matched.select("city_key", "user_id").distinct()
+                 .groupBy("city_key").agg(F.count(F.lit(1)).alias("converted_searchers")))
+    searched = found.groupBy("city_key").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_distinct("user_id").alias("searchers"))
+    return (searched.join(converted, "city_key", "left")
+            .select("city_key", "searches", "searchers",
+                    F.coalesce("converted_searchers", _zero()).alias("converted_searchers"))
+            .withColumn("conversion_rate",
+                        (F.col("converted_searchers") / F.col("searchers")).cast("double")))

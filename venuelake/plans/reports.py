@@ -198,6 +198,11 @@ def search_city_demand(spark: SparkSession, base: str) -> DataFrame:
     return search.search_city_demand(tables(spark, base).venues, page_views(spark, base))
 
 
+def search_to_booking_conversion(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return search.search_to_booking_conversion(t.venues, page_views(spark, base), t.bookings)
+
+
 def referral_sources(spark: SparkSession, base: str) -> DataFrame:
     return search.referral_sources(page_views(spark, base))
 
