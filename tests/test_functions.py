@@ -30,3 +30,28 @@ def test_nearest_rank_percentiles(spark):
             want = next(d for d in values if sum(x <= d for x in values) * 100 >= p * n)
             assert got[g][name] == want
         assert got[g].n == n and got[g].max == values[-1] and got[g].min == values[0]
+
+
+def _resolve(raw):
+    """The numeric-id rule in plain Python: optional leading white space and sign,
+    digits with an optional fraction or a fraction alone, optional exponent; the
+    value truncated toward zero, and only inside BIGINT."""
+    import re
+    from decimal import Decimal, InvalidOperation
+    if raw is None or not re.fullmatch(r"[ \t\n\r\x0b\x0c]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", raw):
+        return None
+    try:
+        value = int(Decimal(raw.lstrip(" \t\n\r\x0b\x0c")))
+    except (InvalidOperation, ValueError, OverflowError):
+        return None
+    return value if -2**63 <= value < 2**63 else None
+
+
+def test_numeric_ids_against_plain_python(spark):
+    from venuelake.functions.ids import resolve_numeric_id
+    rng = random.Random(11)
+    alphabet = "0123456789" * 3 + "+-.eE xa"
+    raws = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    df = spark.createDataFrame([(r,) for r in raws], "raw string")
+    got = [r[0] for r in df.select(resolve_numeric_id(F.col("raw"))).collect()]
+    assert got == [_resolve(r) for r in raws]

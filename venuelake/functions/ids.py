@@ -27,7 +27,10 @@ def resolve_numeric_id(raw: Column) -> Column:
     whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
     stripped = F.regexp_replace(raw, r"^[ \t\n\r\x0B\f]+", "")
     scientific = stripped.try_cast("decimal(38,18)").try_cast("bigint")
-    return (F.when(numeric & raw.rlike("[eE]"), scientific)
+    # A zero mantissa is zero whatever the exponent (the decimal cast rejects huge ones).
+    zero_mantissa = raw.rlike(r"^[ \t\n\r\x0B\f]*[+-]?[0.]*[eE]")
+    return (F.when(numeric & zero_mantissa, F.lit(0).cast("bigint"))
+            .when(numeric & raw.rlike("[eE]"), scientific)
             .when(numeric, whole.try_cast("bigint")))
 
 
