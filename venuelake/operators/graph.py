@@ -19,46 +19,45 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (the smallest node) of every node of an undirected graph.
 
-    ``edges`` has string columns ``a`` and ``b``; a self-loop ``(n, n)`` adds an
-    isolated node.  Uses the alternating large-star / small-star rounds of
-    Kiveris et al. (2014), which converge in a logarithmic number of rounds;
-    each round aggregates per node and joins back, so a node with many
-    neighbours is reduced by partial aggregation rather than collected.
-    Returns ``node, label``.
+    ``edges`` has columns ``a`` and ``b`` of any one orderable type; a self-loop
+    ``(n, n)`` adds an isolated node.  Uses the alternating large-star / small-star
+    rounds of Kiveris et al. (2014) until every node has one parent and no parent has
+    one itself, a logarithmic number of rounds; each round aggregates per node and
+    joins back, so a node with many neighbours is reduced by partial aggregation
+    rather than collected.  Returns ``node, label``.
     """
-    nodes = _cut(edges.select(F.col("a").alias("node"))
-                 .unionByName(edges.select(F.col("b").alias("node"))).distinct())
-    e = _cut(edges.where(F.col("a") != F.col("b"))
-             .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct())
-
-    def undirected(df: DataFrame) -> DataFrame:
-        return df.unionByName(df.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
     def canonical(df: DataFrame, x: str, y: str) -> DataFrame:
         return (df.where(F.col(x) != F.col(y))
                 .select(F.least(x, y).alias("u"), F.greatest(x, y).alias("v")).distinct())
 
-    for _ in range(max_rounds):
+    def undirected(df: DataFrame) -> DataFrame:
+        return df.unionByName(df.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+    edges = _cut(edges.select("a", "b").distinct())
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    e = _cut(canonical(edges, "a", "b"))
+    while True:
+        roles = e.select(F.explode(F.array(
+            F.struct(F.col("u").alias("node"), F.lit(0).alias("child")),
+            F.struct(F.col("v").alias("node"), F.lit(1).alias("child")))).alias("r")).select("r.*")
+        tangled = roles.groupBy("node").agg(F.sum("child").alias("parents"), F.min("child").alias("leaf"))
+        if tangled.where("parents > 1 or (parents = 1 and leaf = 0)").isEmpty():
+            break
         # Large star: each larger neighbour of u links to the smallest node around u.
         both = undirected(e)
         low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         large = canonical(both.where(F.col("v") > F.col("u")).join(low, "u")
                           .select(F.col("v").alias("x"), F.col("m").alias("y")), "x", "y")
         # Small star: u and its smaller neighbours link to the smallest of them.
-        smaller = undirected(large).where(F.col("v") < F.col("u"))
+        smaller = large.select(F.col("v").alias("u"), F.col("u").alias("v"))
         low = smaller.groupBy("u").agg(F.min("v").alias("m"))
         linked = (smaller.join(low, "u").select(F.col("v").alias("x"), "m")
                   .unionByName(low.select(F.col("u").alias("x"), "m")))
         e = _cut(canonical(linked, "x", "m"))
-        # Converged once the edges form stars: no node is both a root and a leaf.
-        leaves = e.select(F.col("v").alias("u"))
-        if leaves.join(e.select("u"), "u", "left_semi").limit(1).count() == 0:
-            break
-    # Every remaining edge links a node to the smallest node of its component.
-    labels = e.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("label"))
+    labels = e.select(F.col("v").alias("node"), F.col("u").alias("label"))
     return (nodes.join(labels, "node", "left")
             .select("node", F.coalesce("label", "node").alias("label")))
 
