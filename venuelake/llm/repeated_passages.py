@@ -50,7 +50,9 @@ def minimisers(seeds: np.ndarray) -> np.ndarray:
 
 
 def _text_id(words: np.ndarray) -> int:
-    return int(mixed(shingles(words, len(words))).view("i8")[0]) if len(words) else 0
+    """Hash of all words in their order; 0 without any."""
+    placed = mixed(words ^ mixed(np.arange(1, len(words) + 1, dtype="u8")))
+    return int(placed.sum(dtype="u8", keepdims=True).view("i8")[0])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
