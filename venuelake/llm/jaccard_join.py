@@ -155,7 +155,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     parts = rows.select(F.explode("parts").alias("part"), "set_id")
     shared = (parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
               .where("first < last").select("part", "first").checkpoint())
-    near = (parts.join(broadcast_if_small(shared), "part").where("set_id > first")
+    near = (parts.join(shared, "part").where("set_id > first")
             .select(F.col("first").alias("a"), F.col("set_id").alias("b")))
     groups = connected_components(near).select(F.col("node").alias("set_id"), F.col("label").alias("near"))
 

@@ -143,7 +143,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (seeds.groupBy("seed").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"))
               .where("a < b").select("seed").checkpoint())
     one = texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    wanted = (seeds.distinct().join(broadcast_if_small(shared), "seed").groupBy("text_id")
+    wanted = (seeds.distinct().join(shared, "seed").groupBy("text_id")
               .agg(F.collect_list("seed").alias("shared")).join(one, "text_id")
               .select("doc_id", "text_id", "shared").checkpoint())
     suffixes = docs.join(broadcast_if_small(wanted), "doc_id").mapInPandas(_suffixes, SUFFIXES)
