@@ -46,7 +46,11 @@ def minimisers(seeds: np.ndarray) -> np.ndarray:
     if len(seeds) < width:
         return np.empty(0, "i8")
     low = np.pad(_sliding(np.minimum, seeds, width), width - 1)
-    return np.flatnonzero(seeds == _sliding(np.maximum, low, width))
+    at = np.flatnonzero(seeds == _sliding(np.maximum, low, width))
+    # Words repeated over and over give the same seed in a row; every 16th and the last will do.
+    new = np.append(True, seeds[at][1:] != seeds[at][:-1])
+    place = np.arange(len(at))
+    return at[((place - np.maximum.accumulate(np.where(new, place, 0))) % 16 == 0) | np.append(new[1:], True)]
 
 
 def _text_id(words: np.ndarray) -> int:
@@ -94,19 +98,21 @@ def _common(one: bytes, two: bytes) -> int:
 
 
 def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches of sorted suffixes with the one before; the first and last of a task are edges."""
+    """Matches of sorted suffixes with the last one of another text; a task's first and last are edges."""
     columns = ["text_id", "first_word", "end_word", "edge", "seed", "after", "before", "at"]
-    last = None
+    last = other = None
     for frame in frames:
         out = []
         for row in frame.itertuples(index=False):
             if last is None:
                 out.append((row.text_id, None, None, True, row.seed, row.after, row.before, row.at))
-            elif row.seed == last.seed and row.text_id != last.text_id:
-                right, left = _common(row.after, last.after), _common(row.before, last.before)
+            elif row.text_id != last.text_id:
+                other = last
+            if other is not None and other.seed == row.seed:
+                right, left = _common(row.after, other.after), _common(row.before, other.before)
                 if left + SEED + right >= LEAST:
                     out += [(r.text_id, r.at - left, r.at + SEED + right, False, None, None, None, None)
-                            for r in (row, last)]
+                            for r in (row, other)]
             last = row
         yield pd.DataFrame(out, columns=columns, dtype=object)
     if last is not None:
