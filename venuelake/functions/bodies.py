@@ -27,7 +27,7 @@ _BIGINT_DOUBLE_LIMIT = 9.223372036854775e18
 
 # An object with no other braces or brackets anywhere: its only '}' is the
 # last character, so once the strict reader accepts it nothing can follow it.
-FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}\[\]]*\}[ \t\r\n]*$"
+FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}\[\]]*\}[ \t\r\n]*\z"
 
 
 def body_is_object(body: Column, fields: Column) -> Column:
@@ -63,11 +63,12 @@ def kind_of(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def page_value(value: Column, kind: Column | None = None) -> Column:
-    """A string as is, a number as its JSON text, anything else ''."""
+def page_value(value: Column, body: Column, kind: Column | None = None) -> Column:
+    """A string as is, a number as its JSON text in ``body``, anything else ''."""
     kind = kind_of(value) if kind is None else kind
+    written = F.regexp_extract_all(body, F.lit(r'"page"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), 1)
     return (F.when(kind == "STRING", F.variant_get(value, "$", "string"))
-            .when(_is_number(kind), F.try_variant_get(value, "$", "string"))
+            .when(_is_number(kind), F.try_element_at(written, F.lit(-1)))
             .otherwise(F.lit("")))
 
 
@@ -87,7 +88,7 @@ def user_id_value(value: Column, kind: Column | None = None) -> Column:
         .when(kind.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double))
               & (F.abs(as_double) < F.lit(_BIGINT_DOUBLE_LIMIT)),
               as_double.try_cast("bigint"))
-        .when((kind == "STRING") & as_string.rlike(r"^[+-]?[0-9]+$"),
+        .when((kind == "STRING") & as_string.rlike(r"^[+-]?[0-9]+\z"),
               as_string.try_cast("bigint"))
     )
 

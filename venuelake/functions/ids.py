@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # A numeric string: optional leading white space, optional sign, digits with
 # an optional fraction or a fraction alone, then an optional exponent.
-NUMERIC_PATTERN = r"^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _LEADING = r"^[ \t\n\r\x0B\f]*([+-]?)([0-9]*)"
 
 # A page credits a venue only when it is exactly '/venues/' and digits.
-VENUE_PAGE_PATTERN = r"^/venues/([0-9]+)$"
+VENUE_PAGE_PATTERN = r"^/venues/([0-9]+)\z"
 
 
 def resolve_numeric_id(raw: Column) -> Column:

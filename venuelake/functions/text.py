@@ -39,4 +39,4 @@ def normalize_email(col: Column) -> Column:
 
 def email_is_valid(normalised: Column) -> Column:
     """Exactly one '@' with characters on both sides and no white space."""
-    return normalised.rlike(r"(?U)^[^@\s]+@[^@\s]+$")
+    return normalised.rlike(r"(?U)^[^@\s]+@[^@\s]+\z")

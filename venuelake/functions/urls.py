@@ -12,14 +12,24 @@ def query_part(page: Column) -> Column:
     return F.when(pos > 0, page.substr(pos + 1, F.lit(1 << 30)))
 
 
-def query_params(query: Column) -> Column:
-    """ARRAY<STRUCT<k, v>> of the '&'-separated pairs, percent-decoded ('+' is a space)."""
-    pairs = F.split(query, "&")
-    return F.transform(pairs, lambda p: F.struct(
-        F.try_url_decode(F.substring_index(p, "=", 1)).alias("k"),
-        F.try_url_decode(F.when(F.instr(p, "=") > 0,
-                                p.substr(F.instr(p, "=") + 1, F.lit(1 << 30)))
-                         .otherwise(F.lit(""))).alias("v")))
+def query_params(query: Column, form: bool = True) -> Column:
+    """ARRAY<STRUCT<k, v>> of the '&'-separated pairs.
+
+    As a submitted ``form`` keys and values are percent-decoded and '+' is a space.
+    Otherwise only values are decoded, a '+' stays, and so does a value with a
+    malformed escape.
+    """
+    def decoded(raw: Column) -> Column:
+        if form:
+            return F.try_url_decode(raw)
+        return F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+
+    def pair(p: Column) -> Column:
+        key, equals = F.substring_index(p, "=", 1), F.instr(p, "=")
+        value = F.when(equals > 0, p.substr(equals + 1, F.lit(1 << 30))).otherwise(F.lit(""))
+        return F.struct((decoded(key) if form else key).alias("k"), decoded(value).alias("v"))
+
+    return F.transform(F.split(query, "&"), pair)
 
 
 def first_param(params: Column, key: str) -> Column:

@@ -26,7 +26,7 @@ USER_COLUMNS = ["user_id", "email", "full_name", "auth_provider", "role", "city"
 
 def _blank(col: F.Column) -> F.Column:
     """Null, or only white space."""
-    return col.isNull() | col.rlike(r"(?U)^\s*$")
+    return col.isNull() | col.rlike(r"(?U)^\s*\z")
 
 
 def _first_per_key(candidates: DataFrame, key: str) -> DataFrame:

@@ -26,7 +26,7 @@ def parse_page_view_requests(requests: DataFrame) -> DataFrame:
         "_uk": bodies.kind_of(F.col("_f.user_id")),
         "_sk": bodies.kind_of(F.col("_f.session_id"))})
     return (kinds.withColumns({
-        "page": F.coalesce(bodies.page_value(F.col("_f.page"), F.col("_pk")), F.lit("")),
+        "page": F.coalesce(bodies.page_value(F.col("_f.page"), F.col("body"), F.col("_pk")), F.lit("")),
         "user_id": bodies.user_id_value(F.col("_f.user_id"), F.col("_uk")),
         "session_id": bodies.session_id_value(F.col("_f.session_id"), F.col("_sk")),
         "user_id_is_string": bodies.user_id_sent_as_string(F.col("_f.user_id"), F.col("_uk"))})

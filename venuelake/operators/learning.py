@@ -74,11 +74,11 @@ def venue_recommendations(venues: DataFrame, page_views: DataFrame, bookings: Da
 
 
 def demand_forecast_by_city(venues: DataFrame, page_views: DataFrame, bookings: DataFrame,
-                            history_months: int = 12, forecast_month=None) -> DataFrame:
+                            forecast_month=None) -> DataFrame:
     """Next month's bookings per city key from a least-squares trend of recent months.
 
-    Monthly bookings per city (by the venue's normalised city) over the last
-    ``history_months`` complete months before the forecast month are fitted
+    Monthly bookings per city (by the venue's normalised city) over all
+    complete months before the forecast month are fitted
     with a straight line; the forecast is the line's next value, never below
     zero.  Last month's bookings and views are reported beside it.
     ``forecast_month`` (a date) defaults to the month after the last booking;
@@ -99,12 +99,23 @@ def demand_forecast_by_city(venues: DataFrame, page_views: DataFrame, bookings:
         forecast_month = None if last is None else _add_month(last)
     else:
         forecast_month = _dt.date.fromisoformat(str(forecast_month)[:10]).replace(day=1)
+    first = bookings.agg(utc_month(F.min("created_at"))).first()[0]
+    # Two months at least, so that a line can be fitted.
+    history_months = 2 if first is None else max(
+        2, 12 * (forecast_month.year - first.year) + forecast_month.month - first.month)
     grid = (cities.select("city_key").distinct()
             .withColumn("forecast_month", F.lit(forecast_month).cast("date"))
             .withColumn("_t", F.explode(F.sequence(F.lit(1), F.lit(history_months))))
             .withColumn("month", F.add_months("forecast_month", -F.col("_t"))))
-    series = (grid.join(monthly_bookings, ["city_key", "month"], "left")
-              .join(monthly_views, ["city_key", "month"], "left")
+    def beside(counts: DataFrame, name: str) -> DataFrame:
+        """``counts`` under other names, to join venues without a city as well."""
+        return counts.select(F.col("city_key").alias(f"{name}_city"), F.col("month").alias(f"{name}_month"), name)
+
+    def same(name: str):
+        return F.col("city_key").eqNullSafe(F.col(f"{name}_city")) & (F.col("month") == F.col(f"{name}_month"))
+
+    series = (grid.join(beside(monthly_bookings, "bookings"), same("bookings"), "left")
+              .join(beside(monthly_views, "views"), same("views"), "left")
               .select("city_key", "forecast_month", "month", "_t",
                       F.coalesce("bookings", F.lit(0)).cast("double").alias("y"),
                       F.coalesce("views", F.lit(0)).alias("views"),

@@ -57,7 +57,7 @@ def search_city_demand(venues: DataFrame, page_views: DataFrame) -> DataFrame:
 
 def referral_sources(page_views: DataFrame) -> DataFrame:
     """Views carrying 'ref' or 'utm_source' parameters, by source and medium."""
-    params = query_params(query_part(F.col("page")))
+    params = query_params(query_part(F.col("page")), form=False)
     rows = page_views.withColumn("_params", params)
     utm_source = first_param(F.col("_params"), "utm_source")
     ref = first_param(F.col("_params"), "ref")

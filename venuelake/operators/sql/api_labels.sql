@@ -10,15 +10,7 @@ p AS (
   FROM p
 ), n AS (
   SELECT *,
-    regexp_full_match(b, '[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-    AND CASE WHEN regexp_matches(b, '^[ \t\n\r\x0B\f]*[+-]?[0.]*[eE]') THEN 0
-             WHEN regexp_matches(b, '[eE]')
-             THEN TRY_CAST(trunc(TRY_CAST(ltrim(b, ' 	
-
-') AS DECIMAL(38, 18))) AS BIGINT)
-             ELSE TRY_CAST(regexp_extract(b, '^[ \t\n\r\x0B\f]*([+-]?)', 1)
-                           || coalesce(nullif(regexp_extract(b, '^[ \t\n\r\x0B\f]*[+-]?([0-9]*)', 1), ''), '0')
-                           AS BIGINT) END IS NOT NULL AS numeric_b
+    regexp_full_match(b, '[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AS numeric_b
   FROM s
 )
 SELECT request_id, ts, service, method, uri, status, duration_ms, user_id, provider, has_code,

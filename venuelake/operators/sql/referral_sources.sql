@@ -1,8 +1,8 @@
 WITH p AS (
   SELECT pv.page, list_transform(string_split(substr(page, strpos(page, '?') + 1), '&'),
-           lambda kv: {'k': url_decode(replace(split_part(kv, '=', 1), '+', ' ')),
+           lambda kv: {'k': split_part(kv, '=', 1),
                   'v': CASE WHEN strpos(kv, '=') > 0
-                            THEN url_decode(replace(substr(kv, strpos(kv, '=') + 1), '+', ' ')) ELSE '' END}) AS params
+                            THEN url_decode(substr(kv, strpos(kv, '=') + 1)) ELSE '' END}) AS params
   FROM (__PAGE_VIEWS__) pv WHERE strpos(page, '?') > 0
 ), t AS (
   SELECT page, lower(coalesce(list_filter(params, lambda x: x.k = 'utm_source')[1].v, list_filter(params, lambda x: x.k = 'ref')[1].v)) AS source,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.ids import resolve_numeric_id
+from venuelake.functions.ids import NUMERIC_PATTERN
 from venuelake.functions.percentiles import nearest_rank_summary
 from venuelake.functions.time import utc_day, utc_hour
 
@@ -56,7 +56,7 @@ def endpoint_label(service: Column, method: Column, uri: Column) -> Column:
               .when(b == "featured", only("GET", "venues.featured"))
               .when(b == "my-venue", only("GET", "venues.mine"))
               .when(b == "dashboard-stats", only("GET", "venues.dashboard"))
-              .when(resolve_numeric_id(b).isNotNull(),
+              .when(b.rlike(NUMERIC_PATTERN),
                     F.when(method == "GET", "venues.get")
                     .when(method == "PUT", "venues.update")
                     .otherwise("method_not_allowed"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,8 @@ def refresh_dashboard_tables(spark: SparkSession, base: str,
     for name, df in results.items():
         df.write.parquet(f"{root}/{name}/run={run}")
     manifest = spark.createDataFrame(
-        [(run, name, f"{root}/{name}/run={run}") for name in DASHBOARD_TABLES],
-        "run string, table_name string, path string")
+        [(time.time_ns(), name, f"{root}/{name}/run={run}") for name in DASHBOARD_TABLES],
+        "published_ns long, table_name string, path string")
     manifest.coalesce(1).write.json(f"{root}/_manifests/run={run}")
     return spark.read.parquet(f"{root}/platform_stats/run={run}")
 
@@ -54,7 +55,7 @@ def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The latest published version of dashboard table ``name`` under ``root``."""
     manifests = spark.read.json(f"{root}/_manifests")
     latest = (manifests.where(F.col("table_name") == name)
-              .orderBy(F.desc("run")).select("path").limit(1).first())
+              .orderBy(F.desc("published_ns")).select("path").limit(1).first())
     if latest is None:
         raise FileNotFoundError(f"no published {name} under {root}")
     return spark.read.parquet(latest[0])
@@ -65,17 +66,19 @@ def rebuild_page_views_range(spark: SparkSession, base: str, path: str | None =
                              end_day: dt.date = REBUILD_END) -> DataFrame:
     """Rebuild the day partitions [start_day, end_day] of the page_views table.
 
-    Only the partitions present in the rebuilt rows are replaced (dynamic
-    partition overwrite), so other days stay as they were and a rerun after
-    a failure converges to the same table.  Returns the rebuilt days' rows.
+    Every day of the range is replaced (dynamic partition overwrite) and no
+    other, so a rerun after a failure converges to the same table.  Each day
+    also gets a row without a ``view_id``, so that a day that has lost all its
+    views is overwritten too; readers pass over it.  Returns the range's views.
     """
     target = path or scratch_path(spark, "page_views_by_day")
     views = ingest.page_views_in_days(
         ingest.record_page_views(tables(spark, base).page_view_requests), start_day, end_day)
-    (views.repartitionByRange("day", "view_id")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start_day), F.lit(end_day))).alias("day"))
+    (views.unionByName(days, allowMissingColumns=True).repartitionByRange("day", "view_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
     day = F.col("day")
-    return (spark.read.parquet(target)
+    return (spark.read.parquet(target).where("view_id is not null")
             .where((day >= F.lit(start_day)) & (day <= F.lit(end_day)))
             .select("view_id", "ts", "day", "page", "user_id", "session_id"))

@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution for
-# partition coalescing and skewed joins, and no web UI.
+# partition coalescing and skewed joins, JSON objects whose repeated keys keep
+# the last value, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -13,12 +13,8 @@ from venuelake.sources.tables import PAGE_VIEWS
 from venuelake.streaming.io import latest_per_key, read_batches, write_batch
 
 
-def page_view_updates(requests: DataFrame) -> DataFrame:
-    """Streaming aggregate: per request id, the earliest received_at and that post's fields.
-
-    Exact for any arrival order: a copy that arrives later with an earlier
-    time replaces the stored fields.  The state holds one entry per request id.
-    """
+def page_view_rows(requests: DataFrame) -> DataFrame:
+    """Per request id, the earliest received_at and that post's fields."""
     parsed = parse_page_view_requests(requests.select("request_id", "received_at", "body"))
     earliest = F.min_by(F.struct("page", "user_id", "session_id"), F.col("received_at"))
     return (parsed.groupBy(F.col("request_id").alias("view_id"))
@@ -26,6 +22,15 @@ def page_view_updates(requests: DataFrame) -> DataFrame:
             .select("view_id", "ts", "_v.page", "_v.user_id", "_v.session_id"))
 
 
+def page_view_updates(requests: DataFrame) -> DataFrame:
+    """:func:`page_view_rows` of a stream.
+
+    Exact for any arrival order: a copy that arrives later with an earlier
+    time replaces the stored fields.  The state holds one entry per request id.
+    """
+    return page_view_rows(requests)
+
+
 def record_page_views_stream(requests: DataFrame, table_path: str, checkpoint: str,
                              trigger: dict | None = None,
                              dedup_within: str | None = None) -> StreamingQuery:
@@ -67,16 +72,27 @@ def page_views_table(spark: SparkSession, table_path: str,
 def page_view_dedup_watermark_stream(requests: DataFrame, table_path: str, checkpoint: str,
                                      delay: str = "1 hour",
                                      trigger: dict | None = None) -> StreamingQuery:
-    """Ingest page views with bounded state: repeats of a request id within ``delay``
-    (by received_at) are dropped; state older than the watermark is evicted, so a
-    repeat arriving later than ``delay`` is written again."""
-    parsed = (parse_page_view_requests(requests.select("request_id", "received_at", "body"))
-              .withWatermark("received_at", delay)
-              .dropDuplicatesWithinWatermark(["request_id"])
-              .select(F.col("request_id").alias("view_id"), F.col("received_at").alias("ts"),
-                      "page", "user_id", "session_id"))
-    return (parsed.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", table_path)
+    """Ingest page views without streaming state: every new request id is kept, however
+    late it arrives, and repeats within ``delay`` (by received_at) are dropped.
+
+    The table itself remembers the ids.  A micro-batch reads only those of the days
+    within ``delay`` of its own times; a repeat further away is written again.
+    """
+    span = F.expr(f"INTERVAL {delay}")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        views = page_view_rows(batch).withColumn("day", utc_day("ts")).persist()
+        near = views.select(F.explode(F.sequence(
+            utc_day(F.col("ts") - span), utc_day(F.col("ts") + span))).alias("day")).distinct()
+        days = [r.day for r in near.collect()]
+        known = (read_batches(spark, table_path, PAGE_VIEWS, partition="day date")
+                 .where(F.col("day").isin(days) & (F.col("batch") != batch_id)).select("view_id"))
+        write_batch(views.join(known, "view_id", "left_anti"), table_path, batch_id, partition="day")
+        views.unpersist()
+
+    return (requests.select("request_id", "received_at", "body").writeStream
+            .option("checkpointLocation", checkpoint).foreachBatch(sink)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

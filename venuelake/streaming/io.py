@@ -38,15 +38,17 @@ def bucket_of(key: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, bucketed: bool = False) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, bucketed: bool = False,
+                partition: str | None = None) -> None:
     """Write one micro-batch's rows to ``root/batch=<id>``, replacing a replayed batch.
 
     With ``bucketed`` the rows carry a ``bucket`` column and are written one
-    folder per bucket, so readers can prune to the buckets they need.
+    folder per bucket, so readers can prune to the buckets they need;
+    ``partition`` names another column to do so by.
     """
     writer = df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-    if bucketed:
-        writer = writer.partitionBy("bucket")
+    if bucketed or partition:
+        writer = writer.partitionBy(partition or "bucket")
     writer.parquet(f"{root}/batch={batch_id}")
 
 
@@ -56,12 +58,17 @@ def touched_buckets(batch: DataFrame) -> list[int]:
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 bucketed: bool = False) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``root``, with their ``batch``."""
+                 bucketed: bool = False, partition: str | None = None) -> DataFrame:
+    """All rows written by :func:`write_batch` under ``root``, with their ``batch``.
+
+    ``partition`` declares the column that the batches are partitioned by, as ``name type``.
+    """
     extra = [T.StructField("batch", T.LongType())]
     if bucketed:
         extra.append(T.StructField("bucket", T.IntegerType()))
     full = T.StructType(list(schema.fields) + extra)
+    if partition:
+        full = T.StructType(full.fields + T._parse_datatype_string(partition).fields)
     try:
         return spark.read.schema(full).parquet(root)
     except Exception as err:  # no batch written yet
