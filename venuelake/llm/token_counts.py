@@ -33,7 +33,8 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     counts = (lengths.where(F.col(length).isNotNull())
               .groupBy(F.col(length).cast("long").alias("n_tokens"))
               .agg(F.count(F.lit(1)).alias("documents"))
-              .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
+              .withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+              .checkpoint())  # used twice below; the texts are tokenised once
     tokens = F.col("n_tokens") * F.col("documents")
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     beyond = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
