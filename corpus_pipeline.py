@@ -14,7 +14,7 @@ from venuelake.llm.decontamination import contaminated
 from venuelake.llm.jaccard_join import jaccard_components
 from venuelake.llm.queries import PIECE_MODEL, table, tokenizer_file
 from venuelake.llm.secret_scan import redact
-from venuelake.llm.sentence_pieces import round_trip
+from venuelake.llm.sentence_pieces import with_pieces
 from venuelake.llm.small_tables import broadcast_if_small
 from venuelake.session import scratch_path
 
@@ -55,9 +55,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """SentencePiece ids of every text, four little-endian bytes each."""
-    pieces = round_trip(F.col("text"), tokenizer_file(PIECE_MODEL)).alias("p")
-    return (docs.select("doc_id", "lang", "source", pieces)
-            .select("doc_id", "lang", "source", (F.octet_length("p.ids") / 4).cast("long").alias("n_tokens"), "p.ids"))
+    pieces = with_pieces(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(PIECE_MODEL))
+    return pieces.select("doc_id", "lang", "source",
+                         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

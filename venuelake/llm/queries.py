@@ -12,7 +12,7 @@ from venuelake.llm.decontamination import contaminated
 from venuelake.llm.jaccard_join import jaccard_components
 from venuelake.llm.repeated_passages import repeated_passages
 from venuelake.llm.secret_scan import STRONG, secret_spans
-from venuelake.llm.sentence_pieces import round_trip
+from venuelake.llm.sentence_pieces import with_pieces
 from venuelake.llm.sharding import assign_shards
 from venuelake.llm.token_counts import length_histogram, token_count
 from venuelake.llm.training_order import training_sequences
@@ -46,11 +46,11 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
-    pieces = round_trip(F.col("text"), tokenizer_file(PIECE_MODEL)).alias("p")
-    return (table(spark, folder, "documents").select("doc_id", pieces)
-            .select("doc_id", (F.octet_length("p.ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("p.ids", 256).alias("ids_sha256"),
-                    F.sha2(F.col("p.decoded").cast("binary"), 256).alias("decoded_sha256")))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return (with_pieces(docs, tokenizer_file(PIECE_MODEL))
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

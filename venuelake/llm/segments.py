@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 CHUNK_CHARS = 1_000_000
-CACHE_SEGMENTS = 250_000
+CACHE_SEGMENTS = 150_000
 
 
 class SegmentEncoder:

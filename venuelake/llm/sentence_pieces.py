@@ -8,16 +8,19 @@ leftmost first, and the array is compacted; rounds end when no word has a pair l
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venuelake.llm.segments import SegmentEncoder
 
 SPACE = "▁"
+ROWS = 500
 NO_PAIR = np.iinfo(np.int64).max
 RUNS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -160,15 +163,24 @@ def load(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def round_trip(text: Column, model_path: str) -> Column:
-    """Struct of ``ids`` (32-bit little-endian, begin and end ids included) and ``decoded``.
+def with_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` in place of ``text``; columns of these names are replaced.
 
-    Null and empty texts have the begin and end ids only and decode to an empty text.
+    ``ids`` are 32-bit little-endian numbers, begin and end ids included.  Null and empty texts
+    have only those two and decode to an empty text.
     """
-    @F.pandas_udf("ids binary, decoded string")
-    def pieces(texts: pd.Series) -> pd.DataFrame:
-        model = load(model_path)
-        ids = model.encode(texts)
-        return pd.DataFrame({"ids": ids, "decoded": [model.decode(x) for x in ids]}, dtype=object)
+    docs = docs.drop("ids", "decoded").withColumn("text", F.col("text").cast("string"))
+    others = [c for c in docs.columns if c != "text"]
 
-    return pieces.asNondeterministic()(text)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load(model_path)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):  # few rows at a time bound the memory
+                part = batch.slice(start, ROWS)
+                ids = model.encode(part["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[c] for c in others), pa.array(ids, pa.binary()),
+                     pa.array(map(model.decode, ids), pa.string())], [*others, "ids", "decoded"])
+
+    schema = T.StructType([docs.schema[c] for c in others]).add("ids", "binary").add("decoded", "string")
+    return docs.mapInArrow(pieces, schema)
