@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.llm import toxicity
+from venuelake.llm.batches import bound_batches
 from venuelake.llm.decontamination import contaminated
 from venuelake.llm.jaccard_join import jaccard_components
 from venuelake.llm.queries import PIECE_MODEL, table, tokenizer_file
@@ -34,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that repeat an id and its text count as one document; rows without an id stay.
     """
+    bound_batches(spark)
     groups = jaccard_components(docs).checkpoint()
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
     repeated = broadcast_if_small(repeated.select("doc_id").checkpoint())
@@ -49,12 +51,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
+    bound_batches(spark)
     return (docs.withColumn("text", redact(F.col("text")))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """SentencePiece ids of every text, four little-endian bytes each."""
+    bound_batches(spark)
     pieces = with_pieces(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(PIECE_MODEL))
     return pieces.select("doc_id", "lang", "source",
                          (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")

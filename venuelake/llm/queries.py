@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.llm import quality_rules, toxicity
+from venuelake.llm.batches import bound_batches
 from venuelake.llm.decontamination import contaminated
 from venuelake.llm.jaccard_join import jaccard_components
 from venuelake.llm.repeated_passages import repeated_passages
@@ -26,6 +27,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
