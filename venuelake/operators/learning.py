@@ -44,9 +44,12 @@ def venue_recommendations(venues: DataFrame, page_views: DataFrame, bookings: Da
     held-out next bookings (each user's last booking hidden).  Every user gets ``k`` plus
     ``light_user_seen`` candidates; users who have seen more venues than that
     are scored again with enough candidates to cover everything they have
-    seen, so seen venues are always removed and ``k`` remain when possible.
+    seen, so seen venues are always removed and ``k`` remain when possible.  Signed-in
+    viewers without any venue get the ``k`` most popular ones, scored by their share of
+    all interest.
     """
-    strength = interaction_strength(venues, page_views, bookings)
+    # Training, candidates and popularity all read it; page views are derived once.
+    strength = interaction_strength(venues, page_views, bookings).checkpoint()
     users = global_row_number(strength.select("user_id").distinct(),
                               [F.asc("user_id")], name="uix")
     items = global_row_number(strength.select("venue_id").distinct(),
@@ -68,9 +71,22 @@ def venue_recommendations(venues: DataFrame, page_views: DataFrame, bookings: Da
     unseen = flat.join(train.select("uix", "iix"), ["uix", "iix"], "left_anti")
     ranked = unseen.withColumn("rank", F.row_number().over(
         Window.partitionBy("uix").orderBy(F.desc("score"), F.asc("iix"))))
-    return (ranked.where(F.col("rank") <= k)
-            .join(users, "uix").join(items, "iix")
-            .select("user_id", "rank", "venue_id", F.col("score").cast("double")))
+    known = (ranked.where(F.col("rank") <= k)
+             .join(users, "uix").join(items, "iix")
+             .select("user_id", "rank", "venue_id", F.col("score").cast("double")))
+    newcomers = (page_views.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+                 .join(strength, "user_id", "left_anti"))
+    return known.unionByName(newcomers.select("user_id", F.inline(_popular(strength, k))))
+
+
+def _popular(strength: DataFrame, k: int) -> F.Column:
+    """The ``k`` venues of most interest as a constant list of ``rank, venue_id, score``."""
+    total = F.sum(F.sum("strength")).over(Window.partitionBy())
+    top = (strength.groupBy("venue_id").agg((F.sum("strength") / total).alias("score"))
+           .orderBy(F.desc("score"), "venue_id").limit(k).collect())
+    return F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(r.venue_id).cast("long").alias("venue_id"),
+                              F.lit(r.score).alias("score")) for i, r in enumerate(top, 1)]
+                   ).cast("array<struct<rank:int,venue_id:bigint,score:double>>")
 
 
 def demand_forecast_by_city(venues: DataFrame, page_views: DataFrame, bookings: DataFrame,

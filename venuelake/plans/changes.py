@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.operators import changes
 from venuelake.plans.inputs import tables
+from venuelake.plans.publish import publish
 from venuelake.session import scratch_path
 
 # Instant of the catalogue view used by the audit report.
@@ -20,6 +22,17 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_outcomes(outcomes: DataFrame, requests: DataFrame, accepted: tuple[str, ...],
+                   root: str) -> DataFrame:
+    """Write every request's outcome, and rejected requests as sent, with their ``reason``, to
+    ``quarantine`` beside it; return the outcomes."""
+    written = write_snapshot(outcomes, f"{root}/outcomes")
+    rejected = (written.where(~F.col("outcome").isin(*accepted))
+                .select("request_id", F.col("outcome").alias("reason")).distinct())
+    write_snapshot(requests.join(rejected, "request_id"), f"{root}/quarantine")
+    return written
+
+
 def register_users(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """New users snapshot plus the per-request outcomes next to it."""
     t = tables(spark, base)
@@ -31,20 +44,27 @@ def register_users(spark: SparkSession, base: str, path: str | None = None) -> D
     return write_snapshot(users, f"{root}/users")
 
 
-def registration_outcomes(spark: SparkSession, base: str) -> DataFrame:
+def registration_outcomes(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Outcome of every sign-up request; rejected ones are written to a quarantine."""
     t = tables(spark, base)
-    return changes.registration_outcomes(t.users, t.registrations).select(
+    outcomes = changes.registration_outcomes(t.users, t.registrations).select(
         "request_id", "user_id", "email_normalised", "outcome")
+    return write_outcomes(outcomes, t.registrations, ("registered",),
+                          path or scratch_path(spark, "registrations"))
 
 
-def create_venues(spark: SparkSession, base: str) -> DataFrame:
+def create_venues(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the catalogue after create requests to a new folder."""
     t = tables(spark, base)
-    return changes.create_venues(t.venues, t.users, t.venue_changes)
+    return write_snapshot(changes.create_venues(t.venues, t.users, t.venue_changes),
+                          path or scratch_path(spark, "venues_created"))
 
 
-def update_venues(spark: SparkSession, base: str) -> DataFrame:
+def update_venues(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the catalogue after owners' patches to a new folder."""
     t = tables(spark, base)
-    return changes.update_venues(t.venues, t.venue_changes)
+    return write_snapshot(changes.update_venues(t.venues, t.venue_changes),
+                          path or scratch_path(spark, "venues_updated"))
 
 
 def apply_venue_changes(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
@@ -57,9 +77,12 @@ def apply_venue_changes(spark: SparkSession, base: str, path: str | None = None)
                           f"{root}/venues")
 
 
-def venue_change_outcomes(spark: SparkSession, base: str) -> DataFrame:
+def venue_change_outcomes(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Outcome of every catalogue request; rejected ones are written to a quarantine."""
     t = tables(spark, base)
-    return changes.venue_change_outcomes(t.venues, t.users, t.venue_changes)
+    return write_outcomes(changes.venue_change_outcomes(t.venues, t.users, t.venue_changes),
+                          t.venue_changes, ("created", "applied"),
+                          path or scratch_path(spark, "venue_changes"))
 
 
 def caller_change_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -68,10 +91,11 @@ def caller_change_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def venue_history(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Write the venue version history and return it."""
+    """Publish the venue version history under ``path``, which readers follow to the latest run."""
     t = tables(spark, base)
-    target = path or scratch_path(spark, "venue_history")
-    return write_snapshot(changes.venue_history(t.venues, t.users, t.venue_changes), target)
+    root = path or scratch_path(spark, "venue_history")
+    history = changes.venue_history(t.venues, t.users, t.venue_changes)
+    return publish(spark, root, {"venue_history": history})["venue_history"]
 
 
 def venue_snapshot_as_of(spark: SparkSession, base: str) -> DataFrame:

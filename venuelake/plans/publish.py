@@ -17,17 +17,30 @@ from venuelake.session import scratch_path
 REBUILD_START = dt.date(2026, 3, 1)
 REBUILD_END = dt.date(2026, 3, 31)
 
-DASHBOARD_TABLES = ("venue_stats", "owner_dashboard", "platform_stats", "popular_venues")
+
+def publish(spark: SparkSession, root: str, results: dict[str, DataFrame],
+            run: str | None = None) -> dict[str, DataFrame]:
+    """Write each table to a folder of this run and return them read back.
+
+    The run's manifest, written last, is what readers follow, so they see either the
+    previous run or this one, never a half-written table.
+    """
+    run = run or uuid.uuid4().hex
+    paths = {name: f"{root}/{name}/run={run}" for name in results}
+    for name, df in results.items():
+        df.write.parquet(paths[name])
+    manifest = spark.createDataFrame(
+        [(time.time_ns(), name, path) for name, path in paths.items()],
+        "published_ns long, table_name string, path string")
+    manifest.coalesce(1).write.json(f"{root}/_manifests/run={run}")
+    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in results.items()}
 
 
 def refresh_dashboard_tables(spark: SparkSession, base: str,
                              root: str | None = None) -> DataFrame:
     """Ingest page views, then publish the four dashboard tables from that one snapshot.
 
-    Every table is written to a folder named by the run id; the run's
-    manifest, written last, is what readers follow, so they see either the
-    previous run or this one, never a half-written table.  Returns the
-    published platform totals.
+    Returns the published platform totals.
     """
     t = tables(spark, base)
     root = root or scratch_path(spark, "dashboards")
@@ -42,17 +55,11 @@ def refresh_dashboard_tables(spark: SparkSession, base: str,
         "platform_stats": stats.platform_stats(users, venues, views, bookings, reviews),
         "popular_venues": stats.popular_venues(venues, views, limit=6),
     }
-    for name, df in results.items():
-        df.write.parquet(f"{root}/{name}/run={run}")
-    manifest = spark.createDataFrame(
-        [(time.time_ns(), name, f"{root}/{name}/run={run}") for name in DASHBOARD_TABLES],
-        "published_ns long, table_name string, path string")
-    manifest.coalesce(1).write.json(f"{root}/_manifests/run={run}")
-    return spark.read.parquet(f"{root}/platform_stats/run={run}")
+    return publish(spark, root, results, run)["platform_stats"]
 
 
 def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The latest published version of dashboard table ``name`` under ``root``."""
+    """The latest published version of table ``name`` under ``root``."""
     manifests = spark.read.json(f"{root}/_manifests")
     latest = (manifests.where(F.col("table_name") == name)
               .orderBy(F.desc("published_ns")).select("path").limit(1).first())

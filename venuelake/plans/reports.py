@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.operators import (bookings, engagement, ingest, learning, quality, reviews,
                                  search, sessions, stats)
 from venuelake.operators import graph
 from venuelake.plans.inputs import page_views, tables
-from venuelake.sources.tables import SCHEMAS
+from venuelake.session import scratch_path
+from venuelake.sources.tables import PAGE_VIEWS, SCHEMAS
 
 # Report dates used by the scheduled runs of the trend reports.
 TRENDING_AS_OF = dt.date(2026, 6, 30)
@@ -50,8 +52,19 @@ def featured_venue_lift(spark: SparkSession, base: str) -> DataFrame:
     return stats.featured_venue_lift(t.venues, page_views(spark, base), t.bookings, t.reviews)
 
 
-def record_page_views(spark: SparkSession, base: str) -> DataFrame:
-    return page_views(spark, base)
+def record_page_views(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Append the page views that the table at ``path`` lacks and return the whole table.
+
+    A rerun adds no rows; a view already stored keeps its time, whatever copies follow.
+    """
+    target = path or scratch_path(spark, "page_views")
+    # Makes the table if there is none yet.
+    spark.createDataFrame([], PAGE_VIEWS).write.mode("append").parquet(target)
+    stored = spark.read.schema(PAGE_VIEWS).parquet(target).select(F.col("view_id").alias("stored_id"))
+    views = page_views(spark, base)
+    (views.join(stored, views["view_id"].eqNullSafe(stored["stored_id"]), "left_anti")
+     .write.mode("append").parquet(target))
+    return spark.read.schema(PAGE_VIEWS).parquet(target)
 
 
 def page_view_body_quality(spark: SparkSession, base: str) -> DataFrame:
