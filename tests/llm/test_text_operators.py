@@ -58,6 +58,9 @@ def test_components_equal_brute_force(spark):
                 for _ in range(rng.randrange(4)):
                     copy[rng.randrange(size)] = "new"
                 texts.append(" ".join(copy))
+    for size in (11, 12):
+        base = phrase(rng, size)
+        texts += [" ".join(base), " ".join(base[1:]), " ".join(base[:-1])]
     sets = [{tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in map(words_of, texts)]
     label = list(range(len(texts)))
     for _ in range(6):

@@ -46,10 +46,10 @@ def _set_id(values: np.ndarray) -> int:
 def _part_hashes(values: np.ndarray) -> np.ndarray:
     """Hashes of the parts of a set, under the size class it is in and the next one.
 
-    Sets of up to b shingles that link differ in at most 2b/19.  Sets under ten
+    Sets of up to b shingles that link differ in at most 2b/19.  Sets under nine
     shingles link only to equal ones and need no parts.
     """
-    if len(values) < 10:
+    if len(values) < 9:
         return np.empty(0, "i8")
     own = int(np.searchsorted(CLASSES, len(values), "right"))
     out = []
