@@ -17,6 +17,7 @@ from venuelake.llm.sentence_pieces import load
 from venuelake.llm.sharding import assign_shards
 from venuelake.llm.token_counts import length_histogram, truncated_total
 from venuelake.llm.training_order import permute, training_sequences
+from venuelake.llm.word_hashes import shingles, word_hashes
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "\n\t", "one", "one two"]
@@ -92,6 +93,16 @@ def test_shared_passages_are_found(spark):
     assert got == {6: [[30, 90]], 7: [[0, 60]], 8: [[0, 80]], 9: [[0, 80]]}
 
 
+def test_passages_between_recurring_phrases_are_found(spark):
+    rng = random.Random(9)
+    # The phrase with the smallest hash is the minimiser wherever it stands.
+    often = min((phrase(rng, 8) for _ in range(5000)), key=lambda p: shingles(next(word_hashes([" ".join(p)])), 8)[0])
+    log = [w for _ in range(30) for w in often + phrase(rng, 32)]
+    texts = [" ".join(log), *(" ".join(phrase(rng, 70) + log[i:i + 60] + phrase(rng, 70)) for i in (243, 803))]
+    got = {r.doc_id: r.spans for r in repeated_passages(documents(spark, texts)).collect()}
+    assert got == {0: [[243, 303], [803, 863]], 1: [[70, 130]], 2: [[70, 130]]}
+
+
 def test_secrets(spark):
     # Credentials made up for this test.
     access, opaque = "AKIA" + "Z9" * 8, "Ab3" * 12

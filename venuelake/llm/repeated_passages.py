@@ -47,8 +47,9 @@ def minimisers(seeds: np.ndarray) -> np.ndarray:
         return np.empty(0, "i8")
     low = np.pad(_sliding(np.minimum, seeds, width), width - 1)
     at = np.flatnonzero(seeds == _sliding(np.maximum, low, width))
-    # Words repeated over and over give the same seed in a row; every 16th and the last will do.
-    new = np.append(True, seeds[at][1:] != seeds[at][:-1])
+    # A word repeated over and over gives the same seed at one position after another; every 16th
+    # and the last will do, as matches are extended further than that.
+    new = np.append(True, (seeds[at][1:] != seeds[at][:-1]) | (np.diff(at) > 1))
     place = np.arange(len(at))
     return at[((place - np.maximum.accumulate(np.where(new, place, 0))) % 16 == 0) | np.append(new[1:], True)]
 
