@@ -103,6 +103,23 @@ def test_passages_between_recurring_phrases_are_found(spark):
     assert got == {0: [[243, 303], [803, 863]], 1: [[70, 130]], 2: [[70, 130]]}
 
 
+def test_every_occurrence_of_a_shared_passage_is_found(spark):
+    rng = random.Random(10)
+    footer = phrase(rng, 60)
+    page = [w for _ in range(12) for w in phrase(rng, 40) + footer]
+    texts = [" ".join(page + phrase(rng, 40)), " ".join(phrase(rng, 40) + footer + phrase(rng, 40))]
+    expected = {0: [[i + 40, i + 100] for i in range(0, 1200, 100)], 1: [[40, 100]]}
+    for parts in (1, 40):  # with many, the suffixes of the page lie in several tasks
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            got = {r.doc_id: r.spans for r in repeated_passages(documents(spark, texts)).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", 4)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        assert got == expected
+
+
 def test_secrets(spark):
     # Credentials made up for this test.
     access, opaque = "AKIA" + "Z9" * 8, "Ab3" * 12

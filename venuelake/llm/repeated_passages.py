@@ -98,27 +98,61 @@ def _common(one: bytes, two: bytes) -> int:
     return int(np.argmax(np.frombuffer(one, "<u4", size) != np.frombuffer(two, "<u4", size)))
 
 
+class _Suffix:
+    """A suffix and how many words on either side of its seed another text shares."""
+
+    __slots__ = ("row", "left", "right")
+
+    def __init__(self, row) -> None:
+        self.row, self.left, self.right = row, -1, -1
+
+    def compare(self, other: _Suffix) -> None:
+        right, left = _common(self.row.after, other.row.after), _common(self.row.before, other.row.before)
+        if left + SEED + right >= LEAST:
+            for suffix in (self, other):
+                suffix.left, suffix.right = max(left, suffix.left), max(right, suffix.right)
+
+
 def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Matches of sorted suffixes with the last one of another text; a task's first and last are edges."""
+    """Matches of sorted suffixes with the last one before and the first one after of another text.
+
+    A task's first and last suffixes are edges, up to the first of another text: what they
+    match may lie in another task.
+    """
     columns = ["text_id", "first_word", "end_word", "edge", "seed", "after", "before", "at"]
-    last = other = None
+    out: list[tuple] = []
+
+    def edges(suffixes: list[_Suffix]) -> None:
+        out.extend((r.text_id, None, None, True, r.seed, r.after, r.before, r.at) for r in (s.row for s in suffixes))
+
+    def matches(suffixes: list[_Suffix]) -> None:
+        out.extend((s.row.text_id, s.row.at - s.left, s.row.at + SEED + s.right, False, None, None, None, None)
+                   for s in suffixes if s.left >= 0)
+
+    before: list[_Suffix] = []  # the last suffix of another text at the same seed, if any
+    run: list[_Suffix] = []  # suffixes in a row of one text at one seed
+    first = True
     for frame in frames:
-        out = []
-        for row in frame.itertuples(index=False):
-            if last is None:
-                out.append((row.text_id, None, None, True, row.seed, row.after, row.before, row.at))
-            elif row.text_id != last.text_id:
-                other = last
-            if other is not None and other.seed == row.seed:
-                right, left = _common(row.after, other.after), _common(row.before, other.before)
-                if left + SEED + right >= LEAST:
-                    out += [(r.text_id, r.at - left, r.at + SEED + right, False, None, None, None, None)
-                            for r in (row, other)]
-            last = row
+        for suffix in map(_Suffix, frame.itertuples(index=False)):
+            row = suffix.row
+            if run and (row.seed, row.text_id) != (run[0].row.seed, run[0].row.text_id):
+                if first:
+                    edges([*run, suffix])
+                    first = False
+                matches(before)
+                before = run[-1:] if row.seed == run[0].row.seed else []
+                for earlier in run[:-1] if before else []:
+                    earlier.compare(suffix)
+                matches(run[:len(run) - len(before)])
+                run = []
+            run.append(suffix)
+            for other in before:
+                suffix.compare(other)
         yield pd.DataFrame(out, columns=columns, dtype=object)
-    if last is not None:
-        yield pd.DataFrame([(last.text_id, None, None, True, last.seed, last.after, last.before, last.at)],
-                           columns=columns, dtype=object)
+        out.clear()
+    edges(before + run)
+    matches(before + run)
+    yield pd.DataFrame(out, columns=columns, dtype=object)
 
 
 def _merged(spans: pd.Series) -> pd.Series:
@@ -155,9 +189,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
               .select("doc_id", "text_id", "shared").checkpoint())
     suffixes = docs.join(broadcast_if_small(wanted), "doc_id").mapInPandas(_suffixes, SUFFIXES)
     order = ["seed", "after", "before", "text_id", "at"]
-    matches = (suffixes.repartitionByRange(*order[:3]).sortWithinPartitions(*order)
+    matches = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                .mapInPandas(_neighbours, MATCHES).checkpoint())
-    # Neighbours that a cut between tasks parted: two rows of each task at most.
+    # Neighbours that a cut between tasks parted.
     edges = (matches.where("edge").select(*order).coalesce(1).sortWithinPartitions(*order)
              .mapInPandas(_neighbours, MATCHES))
     merge = F.pandas_udf(lambda s: _merged(s.map(lambda x: [(p["a"], p["b"]) for p in x])), "array<array<long>>")
