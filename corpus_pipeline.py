@@ -33,10 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each component of near duplicates.
 
+    Near duplicates share four fifths of their five-word shingles.
     Rows that repeat an id and its text count as one document; rows without an id stay.
     """
     bound_batches(spark)
-    groups = jaccard_components(docs).checkpoint()
+    groups = jaccard_components(docs, words=5, percent=80).checkpoint()
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
     repeated = broadcast_if_small(repeated.select("doc_id").checkpoint())
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from venuelake.llm import quality_rules, toxicity
 from venuelake.llm.decontamination import contaminated
 from venuelake.llm.jaccard_join import jaccard_components
@@ -49,7 +50,8 @@ def test_pieces_equal_the_library(spark):
     assert [own.decode(x) for x in ids] == library.decode(expected)
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
+def test_components_equal_brute_force(spark, length, percent):
     rng, texts = random.Random(2), [*ODD, "one two", "A b C d", "a B c D"]
     for size in (3, 12, 40, 120):
         for _ in range(6):
@@ -59,20 +61,28 @@ def test_components_equal_brute_force(spark):
                 for _ in range(rng.randrange(4)):
                     copy[rng.randrange(size)] = "new"
                 texts.append(" ".join(copy))
-    for size in (11, 12):
+    for size in (8, 9, 11, 12):
         base = phrase(rng, size)
         texts += [" ".join(base), " ".join(base[1:]), " ".join(base[:-1])]
-    sets = [{tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in map(words_of, texts)]
+    sets = [{tuple(w[i:i + length]) for i in range(max(1, len(w) - length + 1))} if w else set() for w in map(words_of, texts)]
     label = list(range(len(texts)))
     for _ in range(6):
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 90 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     label[i] = label[j] = min(label[i], label[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(documents(spark, texts)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(documents(spark, texts), length, percent).collect()}
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_pipeline_drops_copies_with_scattered_changes(spark):
+    rng = random.Random(11)
+    text = phrase(rng, 1000)
+    copy = ["new" if i % 50 == 25 else w for i, w in enumerate(text)]
+    docs = documents(spark, [" ".join(text), " ".join(copy), " ".join(phrase(rng, 1000))])
+    assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_benchmark_items_are_found_in_documents(spark):
     rng = random.Random(3)
     items = [phrase(rng, n) for n in (5, 20, 40)]

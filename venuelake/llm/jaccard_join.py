@@ -1,15 +1,17 @@
-"""Components of documents whose 3-word shingle sets overlap by nine tenths or more.
-
-Two sets that alike differ in few shingles.  Cutting all shingles into one more part
-than they can differ in leaves a part in which they agree, so sets that agree in no part
-are never compared.  Sets connected by such parts form bins; inside a bin a T-occurrence
-search (DivideSkip) finds the links: it merges a set's short inverted lists, probes the
-long ones for the documents still in the running, and keeps those with enough overlap.
+"""Components of documents whose shingle sets overlap by a given share or more.
+
+Two sets that alike differ in few shingles.  With the shingles of both in the order of their
+hashes, those few can't break up every run of shingles that both hold, so sets without a run
+in common are never compared.  Sets connected by such runs form bins; inside a bin a
+T-occurrence search (DivideSkip) finds the links: it merges a set's short inverted lists,
+probes the long ones for the documents still in the running, and keeps those with enough
+overlap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,20 +24,10 @@ from venuelake.llm.word_hashes import distinct, mixed, shingles, word_hashes
 from venuelake.operators.graph import connected_components
 from venuelake.session import scratch_path
 
-WORDS = 3
 BIN_SHINGLES = 1_000_000  # shingles that one task searches at a time
-SET_SCHEMA = "doc_id long, n_shingles long, set_id long, parts array<long>"
-
-
-def _size_classes() -> np.ndarray:
-    """First size of each class; sets that link lie in one class or in neighbours."""
-    first = [1]
-    while first[-1] < 2 ** 40:
-        first.append(first[-1] * 10 // 9 + 1)
-    return np.array(first)
-
-
-CLASSES = _size_classes()
+LONGEST_RUN = 5
+FIRST = 200  # shingles of a set, in the order of their hashes, whose runs are looked at
+SET_SCHEMA = "doc_id long, n_shingles long, set_id long, runs array<long>"
 
 
 def _set_id(values: np.ndarray) -> int:
@@ -43,42 +35,50 @@ def _set_id(values: np.ndarray) -> int:
     return int(mixed(total).view("i8")[0])
 
 
-def _part_hashes(values: np.ndarray) -> np.ndarray:
-    """Hashes of the parts of a set, under the size class it is in and the next one.
+@lru_cache(maxsize=100_000)
+def _run_lengths(size: int, percent: int) -> tuple[int, ...]:
+    """Lengths of the runs that a set of ``size`` shares with each different set it links to.
+
+    If the two hold u shingles together, they differ in d = (100 - percent) u / 100 at most,
+    which part the other u - d into d + 1 runs, so one has (u - d) / (d + 1) or more.
+    """
+    lengths = set()
+    for union in range(size, 100 * size // percent + 1):
+        differ = (100 - percent) * union // 100
+        if differ:
+            lengths.add(min(LONGEST_RUN, -(-(union - differ) // (differ + 1))))
+    return tuple(lengths)
+
+
+def _run_hashes(values: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the runs of a set's sorted shingles.
 
-    Sets of up to b shingles that link differ in at most 2b/19.  Sets under nine
-    shingles link only to equal ones and need no parts.
+    The first ``FIRST`` shingles do for large sets: at a similarity of 0.8 or more, sets that
+    link have no run in common there less than once in 10^12 times.
     """
-    if len(values) < 9:
-        return np.empty(0, "i8")
-    own = int(np.searchsorted(CLASSES, len(values), "right"))
-    out = []
-    for label in (own, own + 1):
-        parts = 2 * int(CLASSES[label] - 1) // 19 + 1
-        spread = mixed(values + np.uint64(label))
-        sums = np.zeros(parts, "u8")
-        np.add.at(sums, (spread % np.uint64(parts)).astype("i8"), mixed(spread))
-        out.append(mixed(sums + mixed(np.arange(parts, dtype="u8") + np.uint64(label << 32))))
-    return np.concatenate(out).view("i8")
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, ids, parts = [], [], []
-        for words in word_hashes(batch["text"].to_pylist()):
-            values = distinct(shingles(words, WORDS))
-            sizes.append(len(values))
-            ids.append(_set_id(values))
-            parts.append(_part_hashes(values))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast("int64"), pa.array(sizes, "int64"), pa.array(ids, "int64"),
-             pa.array(parts, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "parts"])
-
-
-def find_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    runs = [shingles(values[:FIRST], length) for length in _run_lengths(len(values), percent)]
+    return np.concatenate(runs or [values[:0]]).view("i8")
+
+
+def _sets(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, ids, runs = [], [], []
+            for text in word_hashes(batch["text"].to_pylist()):
+                values = distinct(shingles(text, words))
+                sizes.append(len(values))
+                ids.append(_set_id(values))
+                runs.append(_run_hashes(values, percent))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast("int64"), pa.array(sizes, "int64"), pa.array(ids, "int64"),
+                 pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "runs"])
+    return sets
+
+
+def find_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that span the components of the sets (sorted, distinct shingles; none empty).
 
-    DivideSkip: a partner of a set of n is in T = 0.9 n of its inverted lists at least.  The L longest lists are left aside, so a partner is in T - L of the others.
+    DivideSkip: a partner of a set of n is in T = percent n / 100 of its inverted lists at least.  The L longest lists are left aside, so a partner is in T - L of the others.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -91,7 +91,7 @@ def find_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     root = np.arange(len(sets))
     links = []
     for q, (begin, size) in enumerate(zip(np.cumsum(sizes) - sizes, sizes)):
-        need = -(-9 * size // 10)
+        need = -(-percent * size // 100)
         lists = list_of[begin:begin + size]
         lengths = ends[lists] - starts[lists]
         if (lengths > 1).sum() < need:
@@ -108,7 +108,7 @@ def find_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             found, count = np.unique(merged, return_counts=True)
             enough = count >= max(1, need - aside)
             found, count = found[enough], count[enough]
-        running = (root[found] != root[q]) & (10 * sizes[found] >= 9 * size) & (9 * sizes[found] <= 10 * size)
+        running = (root[found] != root[q]) & (100 * sizes[found] >= percent * size) & (percent * sizes[found] <= 100 * size)
         found, count = found[running], count[running]
         for left, i in zip(range(len(long), 0, -1), long):
             if not len(found):
@@ -119,29 +119,32 @@ def find_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             if left % 16 == 1:  # those that can't reach T any more drop out
                 hopeful = count + left - 1 >= need
                 found, count = found[hopeful], count[hopeful]
-        for other in found[100 * count >= 90 * (size + sizes[found] - count)]:
+        for other in found[100 * count >= percent * (size + sizes[found] - count)]:
             if root[other] != root[q]:
                 links.append((q, int(other)))
                 root[root == root[other]] = root[q]
     return links
 
 
-def _search(rows: pd.DataFrame) -> pd.DataFrame:
-    texts = word_hashes(rows["text"])
-    sets = {}
-    for expected, words in zip(rows["set_id"], texts):
-        values = distinct(shingles(words, WORDS))
-        if _set_id(values) == expected:  # an id may stand on rows of different texts
-            sets[expected] = values
-    ids = list(sets)
-    links = find_links(list(sets.values())) if sets else []
-    return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+def _search(words: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = {}
+        for expected, text in zip(rows["set_id"], word_hashes(rows["text"])):
+            values = distinct(shingles(text, words))
+            if _set_id(values) == expected:  # an id may stand on rows of different texts
+                sets[expected] = values
+        ids = list(sets)
+        links = find_links(list(sets.values()), percent) if sets else []
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in links], columns=["a", "b"], dtype="int64")
+    return search
 
 
-def jaccard_components(docs: DataFrame) -> DataFrame:
+def jaccard_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
-    Words are cut at ASCII white space with A-Z lower-cased.  A text of one or two words
+    Texts link if their sets of ``words``-word shingles have ``percent`` hundredths of their
+    union, 80 or more, in common.
+    Words are cut at ASCII white space with A-Z lower-cased.  A text of fewer words
     is one shingle; null and blank texts have none and link with nothing.  Equal sets are
     one node of the graph, known by a 64-bit hash, so copies cost no comparisons.
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Rows with a null id
@@ -149,13 +152,13 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     folder = scratch_path(docs.sparkSession, "shingle-sets")
-    docs.mapInArrow(_sets, SET_SCHEMA).write.parquet(folder)
+    docs.mapInArrow(_sets(words, percent), SET_SCHEMA).write.parquet(folder)
     rows = docs.sparkSession.read.schema(SET_SCHEMA).parquet(folder)
 
-    parts = rows.select(F.explode("parts").alias("part"), "set_id")
-    shared = (parts.groupBy("part").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first < last").select("part", "first").checkpoint())
-    near = (parts.join(shared, "part").where("set_id > first")
+    runs = rows.select(F.explode("runs").alias("run"), "set_id")
+    shared = (runs.groupBy("run").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+              .where("first < last").select("run", "first").checkpoint())
+    near = (runs.join(shared, "run").where("set_id > first")
             .select(F.col("first").alias("a"), F.col("set_id").alias("b")))
     groups = connected_components(near).select(F.col("node").alias("set_id"), F.col("label").alias("near"))
 
@@ -176,7 +179,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         "doc_id", "set_id", "near", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     places = alone.unionByName(paired).checkpoint()
     links = (docs.join(broadcast_if_small(places), "doc_id")
-             .groupBy("near", "i", "j").applyInPandas(_search, "a long, b long"))
+             .groupBy("near", "i", "j").applyInPandas(_search(words, percent), "a long, b long"))
     linked = connected_components(links).select(F.col("node").alias("set_id"), "label")
 
     names = (rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(linked, "set_id", "left")

@@ -57,7 +57,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component of texts that share nine tenths of their word triples."""
-    return jaccard_components(table(spark, folder, "documents"))
+    return jaccard_components(table(spark, folder, "documents"), words=3, percent=90)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
