@@ -11,15 +11,19 @@ from venuelake.llm import quality_rules, toxicity
 from venuelake.llm.batches import bound_batches
 from venuelake.llm.decontamination import contaminated
 from venuelake.llm.jaccard_join import jaccard_components
+from venuelake.llm.line_dedup import drop_repeated_lines
+from venuelake.llm.manifest import folded, proof_digest, row_digest, with_proofs
 from venuelake.llm.repeated_passages import repeated_passages
 from venuelake.llm.secret_scan import STRONG, secret_spans
 from venuelake.llm.sentence_pieces import with_pieces
 from venuelake.llm.sharding import assign_shards
+from venuelake.llm.token_alignment import align_tokens
 from venuelake.llm.token_counts import length_histogram, token_count
 from venuelake.llm.training_order import training_sequences
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -102,3 +106,34 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measures = quality_rules.text_measures(table(spark, folder, "documents")).checkpoint()
     cutoffs = quality_rules.fit_cutoffs(measures, table(spark, folder, "labels"))
     return quality_rules.judge(measures, cutoffs).drop("lang")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with its SentencePiece tokens."""
+    rows = align_tokens(table(spark, folder, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return rows.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a tree of digests, and a trial of it on altered texts.
+
+    In half of the documents the trial deletes the line breaks; those that had any must no
+    longer lead to the root.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    joined = F.replace("text", F.lit("\n"), F.lit(""))
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "source", row_digest(*map(F.col, fields), F.col("text")).alias("leaf"),
+        F.when(altered, row_digest(*map(F.col, fields), joined)).alias("altered_leaf"))
+    return (with_proofs(leaves, group="source", order="doc_id", leaf="leaf")
+            .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                    folded(F.coalesce("altered_leaf", "leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents after lines that five or more of them share are left in one only."""
+    return (drop_repeated_lines(table(spark, folder, "documents"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
