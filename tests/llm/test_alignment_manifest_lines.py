@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from venuelake.llm import manifest, token_alignment
 from venuelake.llm.line_dedup import drop_repeated_lines
@@ -24,6 +26,13 @@ def documents(spark, texts, first=0):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, row int, tree string, h string, size int")
 
 
+def byte_letters():
+    """The letter that stands for each byte in a byte-level vocabulary."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = iter(range(256, 512))
+    return [chr(b if b in shown else next(rest)) for b in range(256)]
+
+
 def linked_groups(tokens, text):
     """Groups of ids of both tokenizers, by walking along the bytes of a text."""
     (a, a_bytes), (b, b_bytes) = tokens
@@ -49,12 +58,16 @@ def test_alignment_equals_walking_along_the_bytes(spark, monkeypatch, common):
     texts = TEXTS + ["".join(rng.choice(["th", "e", " ", "ing", "\n", "é", "漢", "12", " the", ".", "  "])
                              for _ in range(rng.randrange(60))) for _ in range(120)]
     texts += texts[-3:]
-    both = token_alignment.load(BYTES, PIECES)
+    one, two = Tokenizer.from_file(BYTES), SentencePieceProcessor(model_file=PIECES)
+    one.encode_special_tokens = True
+    spelt = {c: bytes([b]) for b, c in enumerate(byte_letters())}
     groups = []
     for text in texts:
-        a = both.a.encode(" " + (text or ""), add_special_tokens=False).ids
-        b = both.b.encode(text or "")
-        groups.append(linked_groups(((a, [both.a_bytes[i] for i in a]), (b, [both.b_bytes[i] for i in b])), text))
+        a, b = one.encode(" " + (text or ""), add_special_tokens=False).ids, two.encode(text or "")
+        a_bytes = [b"".join(spelt[c] for c in one.id_to_token(i)) for i in a]
+        b_bytes = [bytes([int(two.id_to_piece(i)[1:-1], 16)]) if two.is_byte(i)
+                   else two.id_to_piece(i).replace("▁", " ").encode() for i in b]
+        groups.append(linked_groups(((a, a_bytes), (b, b_bytes)), text))
     links = [[(p, q) for a, b in g for p in a for q in b] for g in groups]
     docs = Counter(pair for found in links for pair in set(found))
     best = {p: max(n for (a, _), n in docs.items() if a == p) for p, _ in docs}

@@ -110,9 +110,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the byte-level tokens of every document line up with its SentencePiece tokens."""
-    rows = align_tokens(table(spark, folder, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL))
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    return rows.withColumn("groups_sha256", digest).drop("groups")
+    return align_tokens(table(spark, folder, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_MODEL),
+                        groups_sha256=digest).drop("groups")
 
 
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:

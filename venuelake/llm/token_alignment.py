@@ -8,17 +8,21 @@ distinct piece is encoded and aligned once.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuelake.llm.byte_tokens import PATTERN
 from venuelake.session import scratch_path
 
+ROWS = 200
 CACHE_PIECES = 150_000
 CACHE_CHARS = 30_000_000
 COMMON_PAIRS = 400_000  # pairs of ids, the most common ones, that every task holds
@@ -68,33 +72,59 @@ class TokenizerPair:
 
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+        from tiktoken import Encoding
 
-        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
-        self.a.encode_special_tokens = True
+        with open(a_path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
         # Byte-level entries spell the printable bytes as themselves and the others from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        spelt = {chr(b): b for b in printable} | {
+        byte_of = {chr(b): b for b in printable} | {
             chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
-        if set(spelt) != set(ByteLevel.alphabet()):
-            raise ValueError("unknown byte alphabet")
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for entry, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(spelt[c] for c in entry) if set(entry) <= spelt.keys() else entry.encode()
-        size = self.b.get_piece_size()
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        entries = {bytes(map(byte_of.__getitem__, e)): model["vocab"][e] for e in [*byte_of, *map("".join, merges)]}
+        ranks = [entries[bytes(map(byte_of.__getitem__, "".join(m)))] for m in merges]
+        if ranks != sorted(ranks):
+            raise ValueError("ids must follow the order of the merges")
+        self.a = Encoding("a", pat_str=PATTERN, mergeable_ranks=entries, special_tokens={})
+        self.a_size = len(model["vocab"])
+        self.a_length = np.zeros(self.a_size, "i8")
+        for entry, i in entries.items():
+            self.a_length[i] = len(entry)
+
+        self.b = SentencePieceProcessor(model_file=b_path)
+        self.b_size = self.b.get_piece_size()
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
-                        else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(size)]
-
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each piece, taken with one space before it; both are empty if any bytes differ."""
-        a_ids = [e.ids for e in self.a.encode_batch([" " + p for p in pieces], add_special_tokens=False)]
-        b_ids = self.b.encode(pieces, num_threads=1)
-        for i, piece in enumerate(pieces):
-            raw = b" " + piece.encode("utf-8", "surrogatepass")
-            if not (raw == b"".join([self.a_bytes[k] for k in a_ids[i]]) == b"".join([self.b_bytes[k] for k in b_ids[i]])):
-                a_ids[i] = b_ids[i] = []
-        return a_ids, b_ids
+                        else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.b_size)]
+        self.b_length = np.array(list(map(len, self.b_bytes)), "i8")
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A and how many each piece has, then the same of B; a piece stands for a space and itself.
+
+        Pieces that B doesn't give back have no ids.  A gives back every text.
+        """
+        b_lists = self.b.encode(pieces, num_threads=1)
+        raw = [b" " + p.encode("utf-8", "surrogatepass") for p in pieces]
+        b_ids = list(chain.from_iterable(b_lists))
+        spelt = self.b_bytes.__getitem__
+        good = np.ones(len(pieces), bool)
+        if b"".join(map(spelt, b_ids)) != b"".join(raw):
+            for k, ids in enumerate(b_lists):
+                if b"".join(map(spelt, ids)) != raw[k]:
+                    good[k], b_lists[k] = False, []
+            b_ids = list(chain.from_iterable(b_lists))
+        # Pieces without white space at their ends encode alike side by side, so they go in one call.
+        plain = np.array([p == p.strip() for p in pieces]) & good
+        joined = np.array(self.a.encode_ordinary("".join([" " + pieces[k] for k in np.flatnonzero(plain).tolist()])), "i8")
+        ends = np.cumsum(np.fromiter(map(len, raw), "i8", len(raw))[plain])
+        n_a = np.zeros(len(pieces), "i8")
+        n_a[plain] = np.diff(np.searchsorted(np.cumsum(self.a_length[joined]), ends, "right"), prepend=0)
+        ids_a, done = [], 0
+        stops = np.cumsum(n_a)
+        for k in np.flatnonzero(good & ~plain).tolist():
+            own = self.a.encode_ordinary(" " + pieces[k])
+            ids_a += [joined[done:stops[k]], np.array(own, "i8")]
+            done, n_a[k] = stops[k], len(own)
+        return np.concatenate([*ids_a, joined[done:]]), n_a, np.array(b_ids, "i8"), np.fromiter(map(len, b_lists), "i8", len(pieces))
 
 
 @lru_cache(maxsize=2)
@@ -105,8 +135,9 @@ def load(a_path: str, b_path: str) -> TokenizerPair:
 class Alignments:
     """Aligned pieces, kept for the texts to come, in flat arrays with one entry for each piece."""
 
-    def __init__(self, tokenizers: TokenizerPair):
-        self.tokenizers = tokenizers
+    def __init__(self, tokenizers: TokenizerPair, spell: bool):
+        self.tokenizers, self.spell = tokenizers, spell
+        self.names = np.array(list(map(str, range(max(tokenizers.a_size, tokenizers.b_size)))), object)
         self.clear()
 
     def clear(self) -> None:
@@ -127,7 +158,7 @@ class Alignments:
         new = list(set().union(*cuts) - self.known.keys())
         if new:
             self._align(new)
-        at = np.fromiter((self.known[p] for c in cuts for p in c), "i8", sum(map(len, cuts)))
+        at = np.array(list(map(self.known.__getitem__, chain.from_iterable(cuts))), "i8")
         count = np.fromiter(map(len, cuts), "i8", len(cuts))
         owner = np.repeat(np.arange(len(cuts)), count)
         bad = np.zeros(len(cuts), bool)
@@ -138,17 +169,14 @@ class Alignments:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.chars += sum(map(len, pieces))
         tok = self.tokenizers
-        a_lists, b_lists = tok.encode(pieces)
-        n_a, n_b = (np.fromiter(map(len, x), "i8", len(x)) for x in (a_lists, b_lists))
-        a, b = (np.fromiter((i for ids in x for i in ids), "i8") for x in (a_lists, b_lists))
-        a_end = np.cumsum(np.fromiter((len(tok.a_bytes[i]) for i in a.tolist()), "i8", len(a)))
-        b_end = np.cumsum(np.fromiter((len(tok.b_bytes[i]) for i in b.tolist()), "i8", len(b)))
+        a, n_a, b, n_b = tok.encode(pieces)
+        a_end, b_end = np.cumsum(tok.a_length[a]), np.cumsum(tok.b_length[b])
         last, group = np.unique(farthest(a_end, b_end), return_inverse=True)
         a_group, b_group = group[:len(a)], group[len(a):]
         piece = np.repeat(np.arange(len(pieces)), n_b)[last - len(a)]  # of each group
 
-        g_a, id_a, times_a = _counted(a_group, a, len(tok.a_bytes))
-        g_b, id_b, times_b = _counted(b_group, b, len(tok.b_bytes))
+        g_a, id_a, times_a = _counted(a_group, a, tok.a_size)
+        g_b, id_b, times_b = _counted(b_group, b, tok.b_size)
         partners = np.searchsorted(g_b, np.arange(len(last) + 1))
         right, size = _gather(partners, g_a)
         left = np.repeat(np.arange(len(g_a)), size)
@@ -160,21 +188,30 @@ class Alignments:
         self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, links], 1)])
         ends = self.starts[-1] + np.cumsum(np.bincount(owner, minlength=len(pieces)))
         self.starts = np.concatenate([self.starts, ends])
-        self.pairs = np.concatenate([self.pairs, id_a[left] * len(tok.b_bytes) + id_b[right]])
+        self.pairs = np.concatenate([self.pairs, id_a[left] * tok.b_size + id_b[right]])
         self.times = np.concatenate([self.times, times])
 
-        def spelt(ids: np.ndarray, groups: np.ndarray) -> list[str]:
-            text, starts = list(map(str, ids.tolist())), np.searchsorted(groups, np.arange(len(last) + 1)).tolist()
-            return [text[i] if j == i + 1 else ",".join(text[i:j]) for i, j in zip(starts, starts[1:])]
+        if self.spell:
+            # All ids in the order of their groups, A first, each with the sign that follows it.
+            order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+            side = np.concatenate([2 * a_group, 2 * b_group + 1])[order]
+            ends = np.append(side[1:] != side[:-1], True)
+            sign = np.where(~ends, ",", np.where(side % 2, ";", "|")).astype(object)
+            text = (self.names[np.concatenate([a, b])[order]] + sign).tolist()
+            edges = [0, *np.cumsum(n_a + n_b).tolist()]
+            self.groups += ["".join(text[i:j]) for i, j in zip(edges, edges[1:])]
+
 
-        both = [f"{x}|{y}" for x, y in zip(spelt(a, a_group), spelt(b, b_group))]
-        edges = [0, *np.cumsum(n_groups).tolist()]
-        self.groups += [";".join(both[i:j]) for i, j in zip(edges, edges[1:])]
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, as texts may be long."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
 
 
 def _pair_counts(a_path: str, b_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = Alignments(load(a_path, b_path))
+        aligned = Alignments(load(a_path, b_path), spell=False)
         found: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +220,7 @@ def _pair_counts(a_path: str, b_path: str) -> Callable[[Iterator[pa.RecordBatch]
             np.add.at(docs, place, np.concatenate([n for _, n in found]))
             return pairs, docs
 
-        for batch in batches:
+        for batch in _parts(batches):
             at, count = aligned.look_up(batch["text"].to_pylist())
             owner, at, _ = _counted(np.repeat(np.arange(len(count)), count), at, len(aligned.known) + 1)
             held, size = _gather(aligned.starts, at)
@@ -210,37 +247,32 @@ def _sums(values: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def _scored(a_path: str, b_path: str, common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = Alignments(load(a_path, b_path))
+        aligned = Alignments(load(a_path, b_path), spell=True)
         pairs, docs, best = common.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 100):  # few rows at a time bound the memory
-                part = batch.slice(start, 100)
-                at, count = aligned.look_up(part["text"].to_pylist())
-                pieces, place = np.unique(at, return_inverse=True)
-                held, size = _gather(aligned.starts, pieces)
-                pair, times = aligned.pairs[held], aligned.times[held]
-                known = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-                is_common = pairs[known] == pair if len(pairs) else np.zeros(len(pair), bool)
-                n_best, count_sum = (_sums(np.where(is_common, times * x[known], 0) if len(pairs) else 0 * times, size)
-                                     for x in (best, docs))
-                # The other pairs of each text, to be looked up by a join.
-                rare = np.flatnonzero(~is_common)
-                starts = np.searchsorted(rare, np.append(0, np.cumsum(size)))
-                other, others = _gather(starts, place)
-                others = _sums(others, count)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(others)), "int32"),
-                    pa.StructArray.from_arrays([pa.array(pair[rare[other]]), pa.array(times[rare[other]])], ["pair", "times"]))
-                sizes = [_sums(aligned.sizes[at, i], count) for i in range(4)]
-                edges = [0, *np.cumsum(count).tolist()]
-                names = [aligned.groups[i] for i in at.tolist()]
-                groups = [";".join(names[i:j]) for i, j in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *map(pa.array, [*sizes, _sums(n_best[place], count), _sums(count_sum[place], count)]),
-                     pa.array(groups, pa.string()), lists],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "others"])
-                if aligned.full:
-                    aligned.clear()
+        for part in _parts(batches):
+            at, count = aligned.look_up(part["text"].to_pylist())
+            pieces, place = np.unique(at, return_inverse=True)
+            held, size = _gather(aligned.starts, pieces)
+            pair, times = aligned.pairs[held], aligned.times[held]
+            known = np.searchsorted(pairs[:-1], pair)
+            is_common = pairs[known] == pair
+            n_best, count_sum = (_sums(np.where(is_common, times * x[known], 0), size) for x in (best, docs))
+            # The other pairs of each text, to be looked up by a join.
+            rare = np.flatnonzero(~is_common)
+            other, others = _gather(np.searchsorted(rare, np.append(0, np.cumsum(size))), place)
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(_sums(others, count))), "int32"),
+                pa.StructArray.from_arrays([pa.array(pair[rare[other]]), pa.array(times[rare[other]])], ["pair", "times"]))
+            sizes = [_sums(aligned.sizes[at, i], count) for i in range(4)]
+            edges = [0, *np.cumsum(count).tolist()]
+            names = list(map(aligned.groups.__getitem__, at.tolist()))
+            groups = ["".join(names[i:j])[:-1] for i, j in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], *map(pa.array, [*sizes, _sums(n_best[place], count), _sums(count_sum[place], count)]),
+                 pa.array(groups, pa.string()), lists],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "others"])
+            if aligned.full:
+                aligned.clear()
     return score
 
 
@@ -250,14 +282,14 @@ def pair_counts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     ``pair`` is the id of A times the size of B's vocabulary plus the id of B, ``docs`` the number of
     texts that hold it linked, and ``best`` is 1 if no other pair of the same id of A has more.
     """
-    b_size = len(load(a_path, b_path).b_bytes)
+    b_size = load(a_path, b_path).b_size
     counts = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_pair_counts(a_path, b_path), PAIRS)
               .groupBy("pair").agg(F.sum("docs").alias("docs")))
     same = Window.partitionBy(F.floor(F.col("pair") / b_size))
     return counts.withColumn("best", (F.col("docs") == F.max("docs").over(same)).cast("long"))
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def align_tokens(docs: DataFrame, a_path: str, b_path: str, **derived: Column) -> DataFrame:
     """Aligned tokens of every text: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``,
     ``count_sum`` and ``groups``.
 
@@ -266,6 +298,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     is the most common one of its id of A, ``count_sum`` adds up how many texts hold each link's pair.
     ``groups`` lists the ids: ``a1,a2|b1;a3|b2,b3``.  Null and empty texts, and those whose tokens
     don't give back their bytes, have zeros and an empty text.  Each row is a text of its own.
+    ``derived`` columns are computed from ``groups`` where it is stored; who needs only those doesn't
+    send the long lists through a shuffle.
 
     The most common pairs go to every task; the others, each in few texts, are joined by a shuffle.
     """
@@ -280,12 +314,14 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
             break
         least = row["scale"]
     common = counts.where(scale >= least).toPandas().sort_values("pair")
-    shared = spark.sparkContext.broadcast(tuple(common[c].to_numpy("i8") for c in ("pair", "docs", "best")))
+    # A last pair that doesn't exist keeps look-ups in range.
+    shared = spark.sparkContext.broadcast(tuple(np.append(common[c].to_numpy("i8"), -1) for c in ("pair", "docs", "best")))
 
     path = scratch_path(spark, "aligned")
-    (docs.mapInArrow(_scored(a_path, b_path, shared), ALIGNED).withColumn("row", F.monotonically_increasing_id())
-     .write.option("compression", "zstd").parquet(path))
-    rows = spark.read.schema(ALIGNED + ", row long").parquet(path)
+    rows = (docs.mapInArrow(_scored(a_path, b_path, shared), ALIGNED)
+            .withColumns({"row": F.monotonically_increasing_id(), **derived}))
+    rows.write.option("compression", "zstd").parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     rest = (rows.select("row", F.inline("others")).join(counts.where(scale < least), "pair")
             .groupBy("row").agg(F.sum(F.col("times") * F.col("best")).alias("more_best"),
                                 F.sum(F.col("times") * F.col("docs")).alias("more_sum")))
@@ -293,4 +329,4 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     return (rows.join(rest, "row", "left")
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links",
                     (F.col("n_best") + F.coalesce("more_best", zero)).alias("n_best"),
-                    (F.col("count_sum") + F.coalesce("more_sum", zero)).alias("count_sum"), "groups"))
+                    (F.col("count_sum") + F.coalesce("more_sum", zero)).alias("count_sum"), "groups", *derived))
