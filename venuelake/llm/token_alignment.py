@@ -23,7 +23,7 @@ from venuelake.llm.byte_tokens import PATTERN
 from venuelake.session import scratch_path
 
 ROWS = 200
-CACHE_PIECES = 150_000
+CACHE_PIECES = 300_000
 CACHE_CHARS = 30_000_000
 COMMON_PAIRS = 400_000  # pairs of ids, the most common ones, that every task holds
 CUT = re.compile(r"(?<=\S) (?!\Z)")
@@ -135,8 +135,8 @@ def load(a_path: str, b_path: str) -> TokenizerPair:
 class Alignments:
     """Aligned pieces, kept for the texts to come, in flat arrays with one entry for each piece."""
 
-    def __init__(self, tokenizers: TokenizerPair, spell: bool):
-        self.tokenizers, self.spell = tokenizers, spell
+    def __init__(self, tokenizers: TokenizerPair):
+        self.tokenizers = tokenizers
         self.names = np.array(list(map(str, range(max(tokenizers.a_size, tokenizers.b_size)))), object)
         self.clear()
 
@@ -166,8 +166,6 @@ class Alignments:
         return at[~bad[owner]], np.where(bad, 0, count)
 
     def _align(self, pieces: list[str]) -> None:
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.chars += sum(map(len, pieces))
         tok = self.tokenizers
         a, n_a, b, n_b = tok.encode(pieces)
         a_end, b_end = np.cumsum(tok.a_length[a]), np.cumsum(tok.b_length[b])
@@ -191,15 +189,23 @@ class Alignments:
         self.pairs = np.concatenate([self.pairs, id_a[left] * tok.b_size + id_b[right]])
         self.times = np.concatenate([self.times, times])
 
-        if self.spell:
-            # All ids in the order of their groups, A first, each with the sign that follows it.
-            order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-            side = np.concatenate([2 * a_group, 2 * b_group + 1])[order]
-            ends = np.append(side[1:] != side[:-1], True)
-            sign = np.where(~ends, ",", np.where(side % 2, ";", "|")).astype(object)
-            text = (self.names[np.concatenate([a, b])[order]] + sign).tolist()
-            edges = [0, *np.cumsum(n_a + n_b).tolist()]
-            self.groups += ["".join(text[i:j]) for i, j in zip(edges, edges[1:])]
+        # All ids in the order of their groups, A first, each with the sign that follows it.
+        side = np.concatenate([2 * a_group, 2 * b_group + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        ends = np.append(side[1:] != side[:-1], True)
+        sign = np.where(~ends, ",", np.where(side % 2, ";", "|")).astype(object)
+        text = (self.names[np.concatenate([a, b])[order]] + sign).tolist()
+        edges = [0, *np.cumsum(n_a + n_b).tolist()]
+        self.groups += ["".join(text[i:j]) for i, j in zip(edges, edges[1:])]
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.chars += sum(map(len, pieces))
+
+
+@lru_cache(maxsize=1)
+def alignments(a_path: str, b_path: str) -> Alignments:
+    """Those of this process, which later tasks use too."""
+    return Alignments(load(a_path, b_path))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +217,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pair_counts(a_path: str, b_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = Alignments(load(a_path, b_path), spell=False)
+        aligned = alignments(a_path, b_path)
         found: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -247,7 +253,7 @@ def _sums(values: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def _scored(a_path: str, b_path: str, common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned = Alignments(load(a_path, b_path), spell=True)
+        aligned = alignments(a_path, b_path)
         pairs, docs, best = common.value
         for part in _parts(batches):
             at, count = aligned.look_up(part["text"].to_pylist())
