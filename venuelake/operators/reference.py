@@ -23,11 +23,12 @@ _SHARED = {"__PAGE_VIEWS__": "page_views", "__API_LABELS__": "api_labels",
            "__CREATE_VENUES__": "create_venues",
            "__VENUE_CHANGE_OUTCOMES__": "venue_change_outcomes",
            "__REGISTRATION_OUTCOMES__": "registration_outcomes",
+           "__VENUE_SEARCH_INDEX__": "venue_search_index",
            "__CREDITED_VIEWS__": "credited_views", "__SESSIONIZED__": "sessionized"}
 # Statements that are both jobs and building blocks of other statements.
 _JOBS_TOO = {"create_venues", "venue_change_outcomes", "registration_outcomes",
              "platform_stats", "popular_venues", "register_users", "standardize_venue_cities",
-             "venue_history"}
+             "venue_history", "venue_search_index"}
 
 
 def available() -> list[str]:
