@@ -55,26 +55,57 @@ def search_city_demand(venues: DataFrame, page_views: DataFrame) -> DataFrame:
         .alias("searches_per_venue"))
 
 
-def referral_sources(page_views: DataFrame) -> DataFrame:
-    """Views carrying 'ref' or 'utm_source' parameters, by source and medium."""
+def referred_views(page_views: DataFrame) -> DataFrame:
+    """Views whose page carries a 'ref' or 'utm_source' parameter, with ``source`` and ``medium``."""
     params = query_params(query_part(F.col("page")), form=False)
     rows = page_views.withColumn("_params", params)
     utm_source = first_param(F.col("_params"), "utm_source")
     ref = first_param(F.col("_params"), "ref")
-    tagged = (rows.withColumn("source", F.lower(F.coalesce(utm_source, ref)))
-              .withColumn("medium", F.lower(first_param(F.col("_params"), "utm_medium")))
-              .where(F.col("source").isNotNull()))
+    return (rows.withColumn("source", F.lower(F.coalesce(utm_source, ref)))
+            .withColumn("medium", F.lower(first_param(F.col("_params"), "utm_medium")))
+            .where(F.col("source").isNotNull()).drop("_params"))
+
+
+def referral_sources(page_views: DataFrame) -> DataFrame:
+    """Views carrying 'ref' or 'utm_source' parameters, by source and medium."""
+    tagged = referred_views(page_views)
     path = F.substring_index(F.col("page"), "?", 1)
     return tagged.groupBy("source", "medium").agg(
         F.count(F.lit(1)).alias("view_count"),
         F.count_if(path.rlike(VENUE_PAGE_PATTERN)).alias("venue_views"))
 
 
+def booking_attribution(page_views: DataFrame, bookings: DataFrame, hours: int = 720) -> DataFrame:
+    """The referrals that brought each booking's customer to the site in the ``hours`` before.
+
+    A signed-out view belongs to every user that its session has ever signed in.  Views and
+    bookings meet in blocks of ``hours``, so a customer's bookings are only compared with views of
+    the same two blocks.  Bookings without a referral have 0 ``touches``.
+    """
+    touches = referred_views(page_views).select("view_id", "ts", "user_id", "session_id", "source", "medium")
+    members = (page_views.where("user_id is not null and session_id != ''")
+               .select("session_id", F.col("user_id").alias("member")).distinct())
+    signed_out = (touches.where("user_id is null and session_id != ''").join(members, "session_id")
+                  .withColumn("user_id", F.col("member")).drop("member"))
+    span = hours * 3_600_000_000
+    touches = (touches.where("user_id is not null").unionByName(signed_out)
+               .withColumn("block", F.floor(F.unix_micros("ts") / span)))
+    block = F.floor(F.unix_micros("created_at") / span)
+    booked = bookings.select("booking_id", "user_id", "created_at", F.explode(F.array(block - 1, block)).alias("block"))
+    age = F.unix_micros("created_at") - F.unix_micros("ts")
+    found = (booked.join(touches, ["user_id", "block"]).where(age.between(0, span)).groupBy("booking_id").agg(
+        F.count(F.lit(1)).alias("touches"), F.min(F.struct("ts", "view_id", "source")).alias("first"),
+        F.max(F.struct("ts", "view_id", "source", "medium")).alias("last")))
+    return bookings.select("booking_id").join(found, "booking_id", "left").select(
+        "booking_id", F.coalesce("touches", _zero()).alias("touches"), F.col("first.source").alias("first_source"),
+        "last.view_id", F.col("last.ts").alias("touch_at"), "last.source", "last.medium")
+
+
 def lenient_venue_id(page: F.Column) -> F.Column:
     """Venue id under the lenient rule: case, host, query, fragment, trailing '/' and '/reviews' ignored."""
     p = F.lower(page)
     p = F.regexp_replace(p, r"^https?://[^/]*", "")
-    p = F.regexp_replace(p, r"[?#].*$", "")
+    p = F.regexp_replace(p, r"(?s)[?#].*", "")
     p = F.regexp_replace(p, r"/+$", "")
     p = F.regexp_replace(p, r"/reviews$", "")
     return venue_page_id(p)

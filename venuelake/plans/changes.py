@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.operators import changes
-from venuelake.plans.inputs import tables
+from venuelake.operators import changes, prices, retention
+from venuelake.plans.inputs import page_views, tables
 from venuelake.plans.publish import publish
 from venuelake.session import scratch_path
 
@@ -16,6 +16,10 @@ from venuelake.session import scratch_path
 SNAPSHOT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
+# Accounts unused since then lose their personal data.
+RETENTION_CUTOFF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a table snapshot to ``path`` (a new folder) and return it read back."""
     df.write.mode("errorifexists").parquet(path)
@@ -98,6 +102,25 @@ def venue_history(spark: SparkSession, base: str, path: str | None = None) -> Da
     return publish(spark, root, {"venue_history": history})["venue_history"]
 
 
+def venue_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Price periods of every venue, from the published version history."""
+    return prices.venue_price_history(venue_history(spark, base), tables(spark, base).bookings)
+
+
+def anonymise_inactive_users(spark: SparkSession, base: str, path: str | None = None,
+                             cutoff: dt.datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Write ``users`` and ``registrations`` without the data of accounts unused since ``cutoff``.
+
+    Both go to a new folder; the input tables stay as they are.  Returns the users.
+    """
+    t = tables(spark, base)
+    root = path or scratch_path(spark, "anonymised")
+    users = write_snapshot(retention.anonymise_inactive_users(
+        t.users, t.venues, page_views(spark, base), t.bookings, t.reviews, t.api_requests, cutoff), f"{root}/users")
+    write_snapshot(retention.registrations_without_erased(t.registrations, t.users, users), f"{root}/registrations")
+    return users
+
+
 def venue_snapshot_as_of(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
     history = changes.venue_history(t.venues, t.users, t.venue_changes)

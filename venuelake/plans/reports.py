@@ -7,14 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.operators import (bookings, engagement, ingest, learning, quality, reviews,
+from venuelake.operators import (booking_log, bookings, engagement, ingest, learning, quality, reviews,
                                  search, sessions, stats)
 from venuelake.operators import graph
+from venuelake.plans.changes import write_snapshot
 from venuelake.plans.inputs import page_views, tables
 from venuelake.session import scratch_path
-from venuelake.sources.tables import PAGE_VIEWS, SCHEMAS
+from venuelake.sources.tables import PAGE_VIEWS
 
-# Report dates used by the scheduled runs of the trend reports.
+# Tables of the quality report.
+PROFILED = ("users", "venues", "page_view_requests", "bookings", "reviews", "registrations", "venue_changes",
+            "api_requests")
+# Report date used by the scheduled runs of the trend reports.
 TRENDING_AS_OF = dt.date(2026, 6, 30)
 
 
@@ -111,6 +115,22 @@ def venue_occupancy_calendar(spark: SparkSession, base: str) -> DataFrame:
     return bookings.venue_occupancy_calendar(t.venues, t.bookings)
 
 
+def owner_response_times(spark: SparkSession, base: str) -> DataFrame:
+    t = tables(spark, base)
+    return booking_log.owner_response_times(t.venues, t.bookings, t.booking_status_changes)
+
+
+def owner_monthly_statements(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the owners' statements of all months to a new folder and return them."""
+    t = tables(spark, base)
+    return write_snapshot(booking_log.owner_monthly_statements(t.venues, t.bookings, t.booking_status_changes),
+                          path or scratch_path(spark, "owner_statements"))
+
+
+def booking_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return search.booking_attribution(page_views(spark, base, materialize=True), tables(spark, base).bookings)
+
+
 def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return bookings.payment_reconciliation(tables(spark, base).bookings)
 
@@ -238,7 +258,7 @@ def orphan_references_report(spark: SparkSession, base: str) -> DataFrame:
 
 def table_quality_report(spark: SparkSession, base: str) -> DataFrame:
     t = tables(spark, base)
-    return quality.table_quality_report({name: getattr(t, name) for name in SCHEMAS})
+    return quality.table_quality_report({name: getattr(t, name) for name in PROFILED})
 
 
 def repeated_requests_report(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelake.plans.inputs import tables
 from venuelake.session import scratch_path
 from venuelake.streaming import changes as stream_changes
-from venuelake.streaming import counts, ingest
+from venuelake.streaming import counts, ingest, reminders
 from venuelake.streaming.io import stream_table
 
 
@@ -88,3 +88,11 @@ def venue_changes_stream(spark: SparkSession, base: str) -> DataFrame:
     _run(stream_changes.venue_changes_stream(stream_table(spark, base, "venue_changes"),
                                              t.venues, t.users, root, f"{root}/checkpoint"))
     return stream_changes.catalogue_table(spark, t.venues, root)
+
+
+def unanswered_bookings_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "unanswered_stream")
+    t = tables(spark, base)
+    _run(reminders.unanswered_bookings_stream(stream_table(spark, base, "booking_status_changes"), t.bookings, t.venues,
+                                              root, f"{root}/checkpoint"))
+    return reminders.reminders_table(spark, root)

@@ -62,6 +62,9 @@ API_REQUESTS = _schema(("request_id", LONG), ("ts", TS), ("service", STR),
                        ("duration_ms", INT), ("user_id", LONG),
                        ("provider", STR), ("has_code", T.BooleanType()))
 
+BOOKING_STATUS_CHANGES = _schema(("change_id", LONG), ("booking_id", LONG),
+                                 ("changed_at", TS), ("status", STR))
+
 PAGE_VIEWS = _schema(("view_id", LONG), ("ts", TS), ("page", STR),
                      ("user_id", LONG), ("session_id", STR))
 
@@ -74,6 +77,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "registrations": REGISTRATIONS,
     "venue_changes": VENUE_CHANGES,
     "api_requests": API_REQUESTS,
+    "booking_status_changes": BOOKING_STATUS_CHANGES,
 }
 
 
