@@ -102,3 +102,31 @@ def test_late_answers_withdraw_reminders_across_restarts(spark):
         got = {r.booking_id: r for r in reminders_table(spark, root).collect()}
         assert set(got) == expected, i
     assert got[4].owner_id == 7 and got[4].answered_at is not None
+
+
+def test_alerts_and_outcomes_of_the_streams(spark):
+    from venuelake.streaming import changes, counts
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    requests, feed, root = (os.path.join(folder, x) for x in ("requests", "feed", "out"))
+    raised = []
+    for errors, fine in ((2, 18), (0, 30)):  # late lines bring the rate of one window down
+        first = 100 * len(raised)
+        rows = [{"request_id": first + i, "ts": ts("2026-01-01 00:01+00:00"), "service": "main", "status": 500 if i < errors else 200}
+                for i in range(errors + fine)]
+        make(spark, "api_requests", rows).coalesce(1).write.mode("append").parquet(requests)
+        counts.api_error_alerts_stream(stream_table(spark, requests, "api_requests", pattern="*.parquet"), root + "/alerts",
+                                       root + "/c1").awaitTermination()
+        raised.append([(r.requests, r.server_errors, r.error_rate) for r in counts.error_alerts(spark, root + "/alerts").collect()])
+    assert raised == [[(20, 2, 0.1)], []]
+
+    names = ("request_id", "received_at", "action", "venue_id", "caller_id", "name")
+    rows = [(1, "update", 9, 5, "early"), (2, "create", 9, 5, "new"), (3, "update", 9, 5, "later"), (4, "update", 9, 6, "other"),
+            (5, "create", 9, 5, "again"), (6, "update", 1, None, "x")]
+    rows = [dict(zip(names, (i, ts(f"2026-01-01 00:0{i}+00:00"), *rest))) for i, *rest in rows]
+    make(spark, "venue_changes", rows).coalesce(1).write.parquet(feed)
+    venues, users = make(spark, "venues", VENUES), make(spark, "users", [{"user_id": 5}, {"user_id": 6}])
+    changes.venue_changes_stream(stream_table(spark, feed, "venue_changes", pattern="*.parquet"), venues, users, root,
+                                 root + "/c2").awaitTermination()
+    assert {r.request_id: r.outcome for r in changes.change_outcomes(spark, root).collect()} == {
+        1: "unknown_venue", 2: "created", 3: "applied", 4: "not_owner", 5: "repeated", 6: "no_caller"}
+    assert changes.catalogue_table(spark, venues, root).where("venue_id = 9").first().name == "later"

@@ -64,11 +64,16 @@ def kind_of(value: Column) -> Column:
 
 
 def page_value(value: Column, body: Column, kind: Column | None = None) -> Column:
-    """A string as is, a number as its JSON text in ``body``, anything else ''."""
+    """A string as is, a number as its JSON text in ``body``, anything else ''.
+
+    Nested objects may have a page of their own, so the text must have the value that was parsed.
+    """
     kind = kind_of(value) if kind is None else kind
     written = F.regexp_extract_all(body, F.lit(r'"page"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), 1)
+    parsed = F.try_variant_get(value, "$", "double")
+    equal = F.filter(written, lambda text: text.try_cast("double") == parsed)
     return (F.when(kind == "STRING", F.variant_get(value, "$", "string"))
-            .when(_is_number(kind), F.try_element_at(written, F.lit(-1)))
+            .when(_is_number(kind), F.try_element_at(equal, F.lit(-1)))
             .otherwise(F.lit("")))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # A numeric string: optional leading white space, optional sign, digits with
 # an optional fraction or a fraction alone, then an optional exponent.
 NUMERIC_PATTERN = r"^[ \t\n\r\x0B\f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_LEADING = r"^[ \t\n\r\x0B\f]*([+-]?)([0-9]*)"
+_PARTS = r"^[ \t\n\r\x0B\f]*([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)"
+_BIGINT_DIGITS = 19
 
 # A page credits a venue only when it is exactly '/venues/' and digits.
 VENUE_PAGE_PATTERN = r"^/venues/([0-9]+)\z"
@@ -21,17 +22,16 @@ def resolve_numeric_id(raw: Column) -> Column:
     and '1e2' gives 100.  Non-numeric strings and values outside BIGINT give
     null.
     """
-    numeric = F.coalesce(raw.rlike(NUMERIC_PATTERN), F.lit(False))
-    sign = F.regexp_extract(raw, _LEADING, 1)
-    digits = F.regexp_extract(raw, _LEADING, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    stripped = F.regexp_replace(raw, r"^[ \t\n\r\x0B\f]+", "")
-    scientific = stripped.try_cast("decimal(38,18)").try_cast("bigint")
-    # A zero mantissa is zero whatever the exponent (the decimal cast rejects huge ones).
-    zero_mantissa = raw.rlike(r"^[ \t\n\r\x0B\f]*[+-]?[0.]*[eE]")
-    return (F.when(numeric & zero_mantissa, F.lit(0).cast("bigint"))
-            .when(numeric & raw.rlike("[eE]"), scientific)
-            .when(numeric, whole.try_cast("bigint")))
+    sign, whole, fraction, exponent = (F.regexp_extract(raw, _PARTS, i) for i in range(1, 5))
+    # The digits before the decimal point, moved by the exponent, without leading zeros.
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    far = F.when(exponent.startswith("-"), F.lit(-(10 ** 12))).otherwise(F.lit(10 ** 12))
+    shift = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(exponent.try_cast("int"), far))
+    point = F.length(digits) - F.length(fraction) + shift
+    kept = F.rpad(F.substring(digits, F.lit(1), point.cast("int")), point.cast("int"), "0")
+    value = (F.when((digits == "") | (point <= 0), F.lit(0).cast("bigint"))
+             .when(point <= _BIGINT_DIGITS, F.concat(sign, kept).try_cast("bigint")))
+    return F.when(raw.rlike(NUMERIC_PATTERN), value)
 
 
 def venue_page_id(page: Column) -> Column:

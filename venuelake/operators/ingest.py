@@ -17,6 +17,8 @@ def parse_page_view_requests(requests: DataFrame) -> DataFrame:
     Adds ``body_ok`` (exactly one JSON object), ``page`` ('' by default),
     ``user_id``, ``session_id`` and ``user_id_is_string``.  No row is dropped.
     """
+    # A body that repeats a key is valid; sessions refuse it unless told so.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = (requests.withColumn("_f", bodies.body_fields(F.col("body"))))
     with_fields = (fields
                    .withColumn("body_ok", bodies.body_is_object(F.col("body"), F.col("_f")))

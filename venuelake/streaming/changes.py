@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from venuelake.operators import changes
 from venuelake.sources.tables import USERS, VENUES
 from venuelake.streaming.io import read_batches, write_batch
 
+OUTCOMES = (T.StructType().add("request_id", "long").add("action", "string").add("venue_id", "long")
+            .add("caller_id", "long").add("outcome", "string"))
+
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -47,6 +51,11 @@ def register_users_stream(registrations: DataFrame, base_users: DataFrame, root:
     return _start(registrations, sink, checkpoint, trigger)
 
 
+def change_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every catalogue request so far."""
+    return read_batches(spark, f"{root}/outcomes", OUTCOMES).drop("batch")
+
+
 def catalogue_table(spark: SparkSession, base_venues: DataFrame, root: str,
                     before_batch: int | None = None) -> DataFrame:
     """The catalogue: the newest snapshot written by a batch, or the base snapshot."""
@@ -59,8 +68,9 @@ def catalogue_table(spark: SparkSession, base_venues: DataFrame, root: str,
     return snapshots.where(F.col("batch") == newest).select(*changes.VENUE_COLUMNS)
 
 
-def sequential_changes(catalogue: DataFrame, users: DataFrame, batch: DataFrame) -> DataFrame:
-    """The catalogue after applying one batch of requests one by one in request order.
+def sequential_changes(catalogue: DataFrame, users: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalogue after applying one batch of requests one by one in request order, and the
+    ``outcome`` of each request.
 
     Creates are judged against the catalogue; an update is accepted when its
     venue exists at that moment (stored, or created by an earlier request) and
@@ -73,21 +83,29 @@ def sequential_changes(catalogue: DataFrame, users: DataFrame, batch: DataFrame)
     created_at = created.select("venue_id", F.col("received_at").alias("_c_at"),
                                 F.col("request_id").alias("_c_id"))
     updates = (changes.update_outcomes(after_creates, batch)
-               .where(F.col("outcome").isin(*changes.ACCEPTED_PATCHES))
                .join(created_at, "venue_id", "left")
-               .where(F.col("_c_at").isNull()
-                      | (F.struct("received_at", "request_id") > F.struct("_c_at", "_c_id")))
+               .withColumn("outcome", F.when(
+                   F.col("_c_at").isNotNull() & (F.col("outcome") != "no_caller")
+                   & (F.struct("received_at", "request_id") <= F.struct("_c_at", "_c_id")),
+                   "unknown_venue").otherwise(F.col("outcome")))
                .drop("_c_at", "_c_id"))
-    return changes.apply_patches(after_creates, updates)
+    accepted = updates.where(F.col("outcome").isin(*changes.ACCEPTED_PATCHES))
+    return (changes.apply_patches(after_creates, accepted),
+            outcomes.select(*OUTCOMES.names).unionByName(updates.select(*OUTCOMES.names)))
 
 
 def venue_changes_stream(venue_changes: DataFrame, base_venues: DataFrame, users: DataFrame,
                          root: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Apply create and update requests batch by batch; each batch writes a new snapshot."""
+    """Apply create and update requests batch by batch.
+
+    Each batch writes a new snapshot, and what became of each request, under ``root``.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = catalogue_table(spark, base_venues, root, before_batch=batch_id)
-        write_batch(sequential_changes(current, users, batch), f"{root}/venues", batch_id)
+        venues, outcomes = sequential_changes(current, users, batch)
+        write_batch(venues, f"{root}/venues", batch_id)
+        write_batch(outcomes, f"{root}/outcomes", batch_id)
 
     return _start(venue_changes, sink, checkpoint, trigger)

@@ -73,30 +73,37 @@ def hourly_views_table(spark: SparkSession, root: str) -> DataFrame:
 WINDOWS = T.StructType([T.StructField("window_start", T.TimestampType()),
                         T.StructField("service", T.StringType()),
                         T.StructField("requests", T.LongType()),
-                        T.StructField("server_errors", T.LongType())])
+                        T.StructField("server_errors", T.LongType()),
+                        T.StructField("error_rate", T.DoubleType()),
+                        T.StructField("raised", T.BooleanType())])
 
 
 def api_error_alerts_stream(api_requests: DataFrame, table_path: str, checkpoint: str,
+                            min_requests: int = 20, max_rate: float = 0.05,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-service five-minute request and server-error counts; alerts are read from them."""
+    """Write an alert row when a service's server error rate passes ``max_rate`` in five minutes.
+
+    Windows count from ``min_requests`` requests.  Late lines can bring a rate down again; a row that
+    isn't ``raised`` then takes the place of the alert.
+    """
     rows = api_requests.dropDuplicates(["request_id"])
     counts = (rows.groupBy(F.window("ts", "5 minutes").start.alias("window_start"), "service")
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.count_if(F.col("status").between(500, 599)).alias("server_errors")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_path, batch_id)
+        rated = (batch.where(F.col("requests") >= min_requests)
+                 .withColumn("error_rate", (F.col("server_errors") / F.col("requests")).cast("double"))
+                 .withColumn("raised", F.col("error_rate") > max_rate))
+        write_batch(rated, table_path, batch_id)
 
     return _start(counts, sink, checkpoint, trigger)
 
 
-def error_alerts(spark: SparkSession, table_path: str, min_requests: int = 20,
-                 max_rate: float = 0.05) -> DataFrame:
-    """Windows whose server error rate passes ``max_rate`` with at least ``min_requests``."""
+def error_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The alerts that hold by now."""
     current = latest_per_key(read_batches(spark, table_path, WINDOWS), ["window_start", "service"])
-    rate = (F.col("server_errors") / F.col("requests")).cast("double")
-    return (current.withColumn("error_rate", rate)
-            .where((F.col("requests") >= min_requests) & (F.col("error_rate") > max_rate))
+    return (current.where("raised")
             .select("window_start", "service", "requests", "server_errors", "error_rate"))
 
 
