@@ -2,7 +2,8 @@
 
 Two sets that alike differ in few shingles.  With the shingles of both in the order of their
 hashes, those few can't break up every run of shingles that both hold, so sets without a run
-in common are never compared.  Sets connected by such runs form bins; inside a bin a
+in common are never compared.  Large sets are cut into ranges of the hash instead, of which those
+few can't touch all.  Sets connected by a run or range form bins; inside a bin a
 T-occurrence search (DivideSkip) finds the links: it merges a set's short inverted lists,
 probes the long ones for the documents still in the running, and keeps those with enough
 overlap.
@@ -27,6 +28,7 @@ from venuelake.session import scratch_path
 BIN_SHINGLES = 1_000_000  # shingles that one task searches at a time
 LONGEST_RUN = 5
 FIRST = 200  # shingles of a set, in the order of their hashes, whose runs are looked at
+RANGES_FROM = 86  # percent at which a range holds six shingles on average
 SET_SCHEMA = "doc_id long, n_shingles long, set_id long, runs array<long>"
 
 
@@ -50,14 +52,51 @@ def _run_lengths(size: int, percent: int) -> tuple[int, ...]:
     return tuple(lengths)
 
 
-def _run_hashes(values: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the runs of a set's sorted shingles.
+@lru_cache(maxsize=4)
+def _size_classes(percent: int) -> np.ndarray:
+    """Least size of each class; sets that link are in one class or in two that follow each other."""
+    sizes = [1]
+    while sizes[-1] < 2 ** 40:
+        sizes.append(100 * sizes[-1] // percent + 1)
+    return np.array(sizes)
 
-    The first ``FIRST`` shingles do for large sets: at a similarity of 0.8 or more, sets that
-    link have no run in common there less than once in 10^12 times.
+
+def _part_hashes(values: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Hashes of a large set's shingles in equal ranges of the hash.
+
+    Sets that link differ in d shingles at most, so of more than d ranges some are the same in both.
+    There are enough ranges to leave out those of one or two shingles, which unrelated texts may
+    share; if a set has too many of these, they count too.
+    """
+    classes, out = _size_classes(percent), []
+    own = int(np.searchsorted(classes, len(values), "right")) - 1
+    for smaller in (own, own - 1):  # the class of the smaller of two sets
+        differ = (100 - percent) * (100 * (int(classes[smaller + 1]) - 1) // percent) // 100
+        ranges = differ + 1 + max(3, differ // 10)
+        part = ((values >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        start = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        size = np.diff(np.append(start, len(values)))
+        keys = mixed(np.add.reduceat(mixed(values), start) + mixed(part[start] + np.uint64(smaller << 40)))
+        if ranges - (size > 2).sum() < ranges - differ:
+            keys = keys[size > 2]
+        elif ranges - len(start) >= ranges - differ:
+            keys = np.append(keys, mixed(np.array([smaller], "u8")))
+        out.append(keys)
+    return out
+
+
+def candidate_keys(values: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which sets that link have one in common, from a set's sorted shingles.
+
+    Sets of up to ``FIRST`` shingles, and larger ones that may link to such, use runs.  Larger ones
+    use ranges of the hash if these hold enough shingles.  At a low ``percent`` they don't; then large
+    sets use the runs of their first ``FIRST`` shingles, which miss a link less than once in 10^12.
     """
-    runs = [shingles(values[:FIRST], length) for length in _run_lengths(len(values), percent)]
-    return np.concatenate(runs or [values[:0]]).view("i8")
+    by_range = len(values) > FIRST and percent >= RANGES_FROM
+    keys = _part_hashes(values, percent) if by_range else []
+    if not by_range or percent * len(values) <= 100 * FIRST:
+        keys += [shingles(values[:FIRST], length) for length in _run_lengths(len(values), percent)]
+    return np.concatenate(keys or [values[:0]]).view("i8")
 
 
 def _sets(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -68,7 +107,7 @@ def _sets(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 values = distinct(shingles(text, words))
                 sizes.append(len(values))
                 ids.append(_set_id(values))
-                runs.append(_run_hashes(values, percent))
+                runs.append(candidate_keys(values, percent))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast("int64"), pa.array(sizes, "int64"), pa.array(ids, "int64"),
                  pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "runs"])
