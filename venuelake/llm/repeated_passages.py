@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.llm.small_tables import broadcast_if_small
 from venuelake.llm.word_hashes import mixed, shingles, word_hashes
 from venuelake.session import scratch_path
 
 LEAST = 50  # words in a passage
 SEED = 8  # words hashed at a minimiser
-TEXTS = "doc_id long, text_id long, n_words long, seeds array<long>"
+TEXTS = "doc_id long, row_id long, text_id long, n_words long, seeds array<long>"
 SUFFIXES = "seed long, after binary, before binary, text_id long, at long"
 MATCHES = "text_id long, first_word long, end_word long, edge boolean, seed long, after binary, before binary, at long"
 
@@ -69,8 +68,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(words))
             found.append(np.unique(seeds[minimisers(seeds)]).view("i8") if len(words) >= LEAST else [])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(ids, "int64"), pa.array(sizes, "int64"), pa.array(found, pa.list_(pa.int64()))],
-            ["doc_id", "text_id", "n_words", "seeds"])
+            [batch["doc_id"], batch["row_id"], pa.array(ids, "int64"), pa.array(sizes, "int64"), pa.array(found, pa.list_(pa.int64()))],
+            ["doc_id", "row_id", "text_id", "n_words", "seeds"])
 
 
 def _suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,8 +77,6 @@ def _suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for text_id, shared, words in zip(frame["text_id"], frame["shared"], word_hashes(frame["text"])):
-            if _text_id(words) != text_id:  # an id may stand on rows of different texts
-                continue
             seeds = shingles(words, SEED)
             at = minimisers(seeds)
             short = (words >> np.uint64(32)).astype(">u4")
@@ -177,17 +174,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))  # an id may be null or stand on several texts
     folder = scratch_path(spark, "seeds")
     docs.mapInArrow(_texts, TEXTS).write.parquet(folder)
     texts = spark.read.schema(TEXTS).parquet(folder)
     seeds = texts.select("text_id", F.explode("seeds").alias("seed"))
     shared = (seeds.groupBy("seed").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"))
               .where("a < b").select("seed").checkpoint())
-    one = texts.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    one = texts.groupBy("text_id").agg(F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("copies"))
     wanted = (seeds.distinct().join(shared, "seed").groupBy("text_id")
               .agg(F.collect_list("seed").alias("shared")).join(one, "text_id")
-              .select("doc_id", "text_id", "shared").checkpoint())
-    suffixes = docs.join(broadcast_if_small(wanted), "doc_id").mapInPandas(_suffixes, SUFFIXES)
+              .select("row_id", "text_id", "shared").checkpoint())
+    # Lists of seeds may be long, so texts meet them by a shuffle at every size.
+    suffixes = docs.join(wanted.hint("merge"), "row_id").mapInPandas(_suffixes, SUFFIXES)
     order = ["seed", "after", "before", "text_id", "at"]
     matches = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                .mapInPandas(_neighbours, MATCHES).checkpoint())
