@@ -1,7 +1,8 @@
 """Passages of benchmark items in training documents, found by SimHash windows.
 
 A window of a document is as long as the item it may hold.  Windows without a single
-shingle of that item can't be similar to it and are never formed.  The others get a
+shingle of that item can't be similar to it and are never formed, so a window only meets items
+that it shares a shingle with, however many others there are.  It gets a
 64-bit SimHash; fingerprints cut into one more block than the radius has bits agree in a
 block whenever they are within the radius, so a join on blocks misses none of those.  The
 weighted similarity of the shingles themselves decides.
@@ -80,22 +81,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (benchmark.select("item_id", word_list(F.col("text")).alias("words")).distinct()
              .where(F.size("words") >= SHINGLE)
              .select("item_id", F.size("words").alias("size"), "words", weighted_shingles(F.col("words")).alias("item")))
-    parts = (items.select("size", F.posexplode_outer(shingle_hashes(F.col("words"))).alias("item_at", "h"))
+    parts = (items.select("item_id", "size", F.posexplode_outer(shingle_hashes(F.col("words"))).alias("item_at", "h"))
              .distinct().checkpoint())
     windows = (docs.select("key", word_list(F.col("text")).alias("words"))
                .select("key", F.posexplode_outer(shingle_hashes(F.col("words"))).alias("at", "h"))
                .join(broadcast_if_small(parts), "h")
-               .select("key", "size", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"))
+               .select("key", "item_id", "size", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"))
                .distinct().checkpoint())
     by_doc = broadcast_if_small(windows)
     prints = (docs.join(by_doc, "key")
-              .select("doc_id", "size", "start", F.slice(word_list(F.col("text")), F.col("start") + 1, F.col("size")).alias("words"))
+              .select("doc_id", "item_id", "size", "start", F.slice(word_list(F.col("text")), F.col("start") + 1, F.col("size")).alias("words"))
               .where(F.size("words") >= SHINGLE)
-              .select("doc_id", "size", "start", weighted_shingles(F.col("words")).alias("window"))
+              .select("doc_id", "item_id", "start", weighted_shingles(F.col("words")).alias("window"))
               .withColumn("print", simhash(F.col("window"))).checkpoint())
     known = (items.withColumn("item_print", simhash(F.col("item"))).checkpoint()
-             .select("item_id", "size", "item", "item_print", F.explode_outer(hamming_blocks(F.col("item_print"))).alias("block")))
-    near = (prints.withColumn("block", F.explode_outer(hamming_blocks(F.col("print")))).join(known, ["size", "block"])
+             .select("item_id", "item", "item_print", F.explode_outer(hamming_blocks(F.col("item_print"))).alias("block")))
+    near = (prints.withColumn("block", F.explode_outer(hamming_blocks(F.col("print")))).join(known, ["item_id", "block"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
     both = _weight(F.array_intersect("window", "item"))
     return (near.withColumn("similarity", both / (_weight(F.col("window")) + _weight(F.col("item")) - both))
