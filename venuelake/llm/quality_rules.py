@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuelake.llm.small_tables import broadcast_if_small
+
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words
 LEAST_WORDS = 10
-MOST_LANGUAGES = 1000  # so that the table of cutoffs can go to every executor
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -100,8 +101,6 @@ def fit_cutoffs(measures: DataFrame, labels: DataFrame, limit: float = 0.01, err
     rule = Window.partitionBy("lang", "rule")
     above = rule.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
     strata = counts.select("lang").distinct().count()
-    if strata > MOST_LANGUAGES:
-        raise ValueError(f"{strata} languages; the cutoffs are meant for at most {MOST_LANGUAGES}")
     tests = max(1, len(RULES) * strata)
     return (counts.withColumns({"rejected": F.coalesce(F.sum("n").over(above), F.lit(0)),
                                 "good": F.sum("n").over(rule)})
@@ -117,8 +116,9 @@ def judge(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     table = cutoffs.groupBy("lang").pivot("rule", list(RULES)).agg(F.first("cutoff")).withColumnRenamed("lang", "stratum")
+    table = broadcast_if_small(table.checkpoint())
     passed = reduce(lambda a, b: a & b, [
         F.coalesce(F.expr(value) <= F.col(name), F.lit(True)) for name, value in RULES.items()])
-    return (measures.join(F.broadcast(table), F.coalesce("lang", F.lit("")) == F.col("stratum"), "left")
+    return (measures.join(table, F.coalesce("lang", F.lit("")) == F.col("stratum"), "left")
             .withColumn("base_failed", failed).withColumn("kept", ~failed & passed)
             .drop("stratum", *RULES))

@@ -66,7 +66,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     model = toxicity.fit(docs.join(toxicity.sample_labels(labels.where(~held_out)), "doc_id"))
     score = toxicity.toxicity_score(F.col("text"), model)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -26,7 +27,9 @@ STRONG = {
 WEAK = {
     "account": ("identifier", re.compile(
         r"""\b(?:client_id|account|username|user|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@-]{3,}""", re.ASCII | re.IGNORECASE)),
-    "endpoint": ("endpoint", re.compile(r"\b(?:https?|jdbc:\w+|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]+", re.ASCII)),
+    # Addresses of services that need a login; ordinary web addresses stand in any text.
+    "endpoint": ("endpoint", re.compile(
+        r"\b(?:(?:jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://|https?://[^\s/@:\"'<>]+:[^\s/@\"'<>]+@)[^\s\"'<>]+", re.ASCII)),
     "opaque": ("secret", re.compile(
         r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])(?=[^0-9\s]{0,80}[0-9])[A-Za-z0-9+/_-]{32,}={0,2}")),
 }
@@ -45,14 +48,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans = [(kind, *m.span()) for kind, (pattern, group, least) in STRONG.items()
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     weak = [(kind, *m.span()) for kind, (_, pattern) in WEAK.items() for m in pattern.finditer(text)]
-    taken = sorted((s, e) for _, s, e in spans)
+    taken = _united((s, e) for _, s, e in spans)
     weak = [w for w in weak if not _near(taken, w[1], w[2], 0)]
     if weak:
         roles: dict[str, list[tuple[int, int]]] = {"identifier": [], "secret": [], "endpoint": []}
         for kind, start, end in spans + weak:
             roles[PART[kind]].append((start, end))
-        for places in roles.values():
-            places.sort()
+        roles = {role: _united(places) for role, places in roles.items()}
         for kind, start, end in weak:
             partners = ("identifier", "endpoint") if PART[kind] == "secret" else ("secret",)
             if any(_near(roles[p], start, end, SCOPE_CHARS) for p in partners):
@@ -60,6 +62,17 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _united(places: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places in order, those that overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(places):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def _near(places: list[tuple[int, int]], start: int, end: int, gap: int) -> bool:
     """Whether one of the sorted, disjoint places lies within ``gap`` of the span."""
     at = bisect_left(places, (end + gap,))
