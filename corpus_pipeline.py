@@ -20,8 +20,23 @@ from venuelake.llm.small_tables import broadcast_if_small
 from venuelake.session import scratch_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(docs.columns)
+# An id may be null or stand on several texts, so rows are known by their id and text together.
+ROW = "_row_of_id_and_text"
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts with the row in place of the id, for operators that know texts by an id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` but those in ``found``, whose ``doc_id`` is a row."""
+    found = broadcast_if_small(found.select(F.col("doc_id").alias(ROW)).distinct().checkpoint())
+    return rows.join(found, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,20 +49,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the document with the smallest id of each component of near duplicates.
 
     Near duplicates share four fifths of their five-word shingles.
-    Rows that repeat an id and its text count as one document; rows without an id stay.
+    Rows that repeat an id and its text count as one document.  Null ids come last.
     """
     bound_batches(spark)
-    groups = jaccard_components(docs, words=5, percent=80).checkpoint()
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    repeated = broadcast_if_small(repeated.select("doc_id").checkpoint())
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    single = docs.join(repeated, "doc_id", "left_anti").unionByName(once)
-    return _without(single, groups.where("doc_id != component_id"))
+    rows = _rows(docs)
+    groups = jaccard_components(_texts(rows), words=5, percent=80).checkpoint()
+    repeated = broadcast_if_small(groups.groupBy(F.col("doc_id").alias(ROW)).count().where("count > 1").select(ROW).checkpoint())
+    single = rows.join(repeated, ROW, "left_anti").unionByName(rows.join(repeated, ROW, "left_semi").dropDuplicates([ROW]))
+    # Components of one row, nearly all of them, need no choice.
+    linked = groups.groupBy("component_id").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    members = groups.join(linked.select("component_id"), "component_id").select(F.col("doc_id").alias(ROW), "component_id").distinct()
+    members = members.join(rows.select(ROW, "doc_id").distinct(), ROW).checkpoint()
+    kept = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("kept"))
+    return _without(single, members.join(kept, "component_id").where(F.col(ROW) != F.col("kept")).select(F.col(ROW).alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, contaminated(docs, table(spark, folder, "benchmark")))
+    rows = _rows(docs)
+    return _without(rows, contaminated(_texts(rows), table(spark, folder, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
