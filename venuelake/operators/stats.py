@@ -66,8 +66,13 @@ def venue_stats(venues: DataFrame, page_views: DataFrame, bookings: DataFrame,
     """One row per catalogue venue: views, distinct viewers and sessions, bookings,
     revenue (currency ignored), reviews and mean rating.  Facts of unknown
     venue ids are dropped by the left joins from the catalogue."""
+    return stats_of_venues(venues, view_facts(page_views), bookings, reviews)
+
+
+def stats_of_venues(venues: DataFrame, views: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """:func:`venue_stats` with ``views`` counted already, as :func:`view_facts` does."""
     joined = (venues.select("venue_id")
-              .join(view_facts(page_views), "venue_id", "left")
+              .join(views, "venue_id", "left")
               .join(booking_facts(bookings), "venue_id", "left")
               .join(review_facts(reviews), "venue_id", "left"))
     return joined.select(
@@ -88,12 +93,18 @@ def platform_stats(users: DataFrame, venues: DataFrame, page_views: DataFrame,
     folded into a single row; distinct viewers and sessions are counted over
     the whole input rather than summed per venue.
     """
+    return platform_totals(users, venues, page_views.agg(
+        F.count(F.lit(1)).alias("view_count"), F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("session_id").alias("unique_sessions")), bookings, reviews)
+
+
+def platform_totals(users: DataFrame, venues: DataFrame, views: DataFrame, bookings: DataFrame,
+                    reviews: DataFrame) -> DataFrame:
+    """:func:`platform_stats` with the views counted already, in one row."""
     parts = [
         users.agg(F.count(F.lit(1)).alias("user_count")),
         venues.agg(F.count(F.lit(1)).alias("venue_count")),
-        page_views.agg(F.count(F.lit(1)).alias("view_count"),
-                       F.count_distinct("user_id").alias("unique_users"),
-                       F.count_distinct("session_id").alias("unique_sessions")),
+        views,
         bookings.agg(F.count(F.lit(1)).alias("booking_count"),
                      F.coalesce(F.sum("amount"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue")),
         reviews.agg(F.count(F.lit(1)).alias("review_count"),
@@ -132,7 +143,11 @@ def owner_dashboard(users: DataFrame, venues: DataFrame, page_views: DataFrame,
                     bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every owner's dashboard: their lowest-id venue's statistics, or a 'no_venue' failure."""
     owned = lowest_venue_per_owner(venues.select("owner_id", "venue_id"))
-    stats = venue_stats(owned.select("venue_id"), page_views, bookings, reviews)
+    return dashboards_of_owners(users, owned, venue_stats(owned.select("venue_id"), page_views, bookings, reviews))
+
+
+def dashboards_of_owners(users: DataFrame, owned: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`owner_dashboard` from each owner's venue and the statistics of venues."""
     found = F.col("venue_id").isNotNull()
     return (owners(users)
             .join(owned, "owner_id", "left")
@@ -159,8 +174,13 @@ def venue_view_totals(venues: DataFrame, page_views: DataFrame) -> DataFrame:
 
 def popular_venues(venues: DataFrame, page_views: DataFrame, limit: int = 6) -> DataFrame:
     """The ``limit`` most viewed venues, by views descending then id, with their rank."""
+    return most_viewed(venue_view_totals(venues, page_views), limit)
+
+
+def most_viewed(totals: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` of venues (``venue_id``, ``name``, ``view_count``), ranked."""
     limit = _validated_limit(limit)
-    top = (venue_view_totals(venues, page_views)
+    top = (totals
            .orderBy(F.desc("view_count"), F.asc("venue_id")).limit(limit))
     # The window sees at most ``limit`` rows, already reduced by the top-k above.
     order = Window.orderBy(F.desc("view_count"), F.asc("venue_id"))

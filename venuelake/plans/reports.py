@@ -12,6 +12,7 @@ from venuelake.operators import (booking_log, bookings, engagement, ingest, lear
 from venuelake.operators import graph
 from venuelake.plans.changes import write_snapshot
 from venuelake.plans.inputs import page_views, tables
+from venuelake.plans.publish import append_page_views
 from venuelake.session import scratch_path
 from venuelake.sources.tables import PAGE_VIEWS
 
@@ -61,14 +62,8 @@ def record_page_views(spark: SparkSession, base: str, path: str | None = None) -
 
     A rerun adds no rows; a view already stored keeps its time, whatever copies follow.
     """
-    target = path or scratch_path(spark, "page_views")
-    # Makes the table if there is none yet.
-    spark.createDataFrame([], PAGE_VIEWS).write.mode("append").parquet(target)
-    stored = spark.read.schema(PAGE_VIEWS).parquet(target).select(F.col("view_id").alias("stored_id"))
-    views = page_views(spark, base)
-    (views.join(stored, views["view_id"].eqNullSafe(stored["stored_id"]), "left_anti")
-     .write.mode("append").parquet(target))
-    return spark.read.schema(PAGE_VIEWS).parquet(target)
+    views = append_page_views(spark, tables(spark, base).page_view_requests, path or scratch_path(spark, "page_views"))
+    return views.select(*PAGE_VIEWS.names)
 
 
 def page_view_body_quality(spark: SparkSession, base: str) -> DataFrame:

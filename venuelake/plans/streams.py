@@ -33,7 +33,7 @@ def page_view_dedup_watermark_stream(spark: SparkSession, base: str) -> DataFram
     root = scratch_path(spark, "page_views_watermarked")
     _run(ingest.page_view_dedup_watermark_stream(
         stream_table(spark, base, "page_view_requests"), f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table").select("view_id", "ts", "page", "user_id", "session_id")
+    return ingest.watermarked_page_views(spark, f"{root}/table")
 
 
 def api_log_ingest_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -105,7 +105,7 @@ def venue_changes_stream(venue_changes: DataFrame, base_venues: DataFrame, users
         spark = batch.sparkSession
         current = catalogue_table(spark, base_venues, root, before_batch=batch_id)
         venues, outcomes = sequential_changes(current, users, batch)
-        write_batch(venues, f"{root}/venues", batch_id)
+        write_batch(venues, f"{root}/venues", batch_id, keys=[])
         write_batch(outcomes, f"{root}/outcomes", batch_id)
 
     return _start(venue_changes, sink, checkpoint, trigger)

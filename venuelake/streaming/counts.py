@@ -50,7 +50,7 @@ def venue_views_hourly_stream(requests: DataFrame, venues: DataFrame, root: str,
         # Only views naming a venue can count; copies of a post name the same venue.
         keyed = (views_with_venue_id(batch).where(F.col("venue_id").isNotNull())
                  .withColumn("bucket", bucket_of(F.col("venue_id"))))
-        write_batch(keyed.drop("venue_id"), f"{root}/views", batch_id, bucketed=True)
+        write_batch(keyed.drop("venue_id"), f"{root}/views", batch_id, bucketed=True, keys=["view_id", "bucket"])
         touched = keyed.select("venue_id").distinct()
         views = views_with_venue_id(page_views_table(spark, f"{root}/views",
                                                      touched_buckets(keyed)))
@@ -58,7 +58,7 @@ def venue_views_hourly_stream(requests: DataFrame, venues: DataFrame, root: str,
                   .join(venues.select("venue_id"), "venue_id", "left_semi")
                   .groupBy("venue_id", utc_hour("ts").alias("hour_start"))
                   .agg(F.count(F.lit(1)).alias("views")))
-        write_batch(counts, f"{root}/hourly", batch_id)
+        write_batch(counts, f"{root}/hourly", batch_id, keys=["venue_id"])
 
     return _start(page_view_updates(requests), sink, checkpoint, trigger)
 
@@ -95,7 +95,7 @@ def api_error_alerts_stream(api_requests: DataFrame, table_path: str, checkpoint
         rated = (batch.where(F.col("requests") >= min_requests)
                  .withColumn("error_rate", (F.col("server_errors") / F.col("requests")).cast("double"))
                  .withColumn("raised", F.col("error_rate") > max_rate))
-        write_batch(rated, table_path, batch_id)
+        write_batch(rated, table_path, batch_id, keys=["window_start", "service"])
 
     return _start(counts, sink, checkpoint, trigger)
 
@@ -116,18 +116,17 @@ def live_popular_venues_stream(requests: DataFrame, venues: DataFrame, root: str
                                trigger: dict | None = None) -> StreamingQuery:
     """Keep per-venue view counts and, after each batch, publish the top ``limit`` list.
 
-    The served list of batch ``b`` is written to ``root/top/batch=<b>``; the
-    newest batch folder is the current list.
+    The list goes to ``root/top``, where that of the newest batch is the current one.
     """
     views = views_with_venue_id(_first_seen_views(requests)).where(F.col("venue_id").isNotNull())
     counts = views.groupBy("venue_id").agg(F.count(F.lit(1)).alias("view_count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/counts", batch_id)
+        write_batch(batch, f"{root}/counts", batch_id, keys=["venue_id"])
         spark = batch.sparkSession
         current = latest_per_key(read_batches(spark, f"{root}/counts", VIEW_COUNTS), ["venue_id"])
         top = _top_from_counts(venues, current, limit)
-        write_batch(top, f"{root}/top", batch_id)
+        write_batch(top, f"{root}/top", batch_id, keys=[])
 
     return _start(counts, sink, checkpoint, trigger)
 
@@ -170,7 +169,7 @@ def session_windows_stream(requests: DataFrame, root: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keyed = batch.withColumn("bucket", bucket_of(visitor_key()))
-        write_batch(keyed, f"{root}/views", batch_id, bucketed=True)
+        write_batch(keyed, f"{root}/views", batch_id, bucketed=True, keys=["view_id", "bucket"])
         touched = batch.select(visitor_key().alias("visitor")).where(
             F.col("visitor").isNotNull()).distinct()
         views = page_views_table(spark, f"{root}/views", touched_buckets(keyed))
@@ -181,7 +180,7 @@ def session_windows_stream(requests: DataFrame, root: str, checkpoint: str,
                     .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                          F.count(F.lit(1)).alias("views"))
                     .select("visitor", "start_ts", "end_ts", "views"))
-        write_batch(sessions, f"{root}/sessions", batch_id)
+        write_batch(sessions, f"{root}/sessions", batch_id, keys=["visitor"])
 
     return _start(page_view_updates(requests), sink, checkpoint, trigger)
 

@@ -36,8 +36,8 @@ def record_page_views_stream(requests: DataFrame, table_path: str, checkpoint: s
                              dedup_within: str | None = None) -> StreamingQuery:
     """Continuously maintain the page_views table at ``table_path``.
 
-    Each micro-batch writes the request ids it changed to its own batch
-    folder; :func:`page_views_table` reads the current row per id.  With
+    Each micro-batch writes the request ids it changed, and batches are merged
+    as they add up; :func:`page_views_table` reads the current row per id.  With
     ``dedup_within`` (for example "1 hour") the job keeps bounded state
     instead, see :func:`page_view_dedup_watermark_stream`.
     """
@@ -46,7 +46,7 @@ def record_page_views_stream(requests: DataFrame, table_path: str, checkpoint: s
                                                 delay=dedup_within, trigger=trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_path, batch_id)
+        write_batch(batch, table_path, batch_id, keys=["view_id"])
 
     return (page_view_updates(requests).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -96,6 +96,11 @@ def page_view_dedup_watermark_stream(requests: DataFrame, table_path: str, check
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def watermarked_page_views(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table written by :func:`page_view_dedup_watermark_stream`."""
+    return read_batches(spark, table_path, PAGE_VIEWS, partition="day date").select(*PAGE_VIEWS.names)
+
+
 def api_log_ingest_stream(api_requests: DataFrame, table_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Stream the request log into a labelled table partitioned by day, one row per request id.

@@ -38,18 +38,78 @@ def bucket_of(key: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
+# Runs that are merged into one of the next level.
+RUNS = 10
+
+
+def _folder(root: str, level: int, last: int) -> str:
+    """Folder of the run of ``RUNS ** level`` batches that ends with batch ``last``."""
+    return f"{root}/level={level}/run={last}"
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
+def current_runs(spark: SparkSession, root: str) -> list[str]:
+    """The fewest complete folders that hold every batch once; their number grows with the
+    logarithm of the batches."""
+    level, start, folders = 0, 0, []
+    while _is_complete(spark, _folder(root, level + 1, RUNS ** (level + 1) - 1)):
+        level += 1
+    while level >= 0:
+        folder = _folder(root, level, start + RUNS ** level - 1)
+        if _is_complete(spark, folder):
+            folders.append(folder)
+            start += RUNS ** level
+        else:
+            level -= 1
+    return folders
+
+
+def _write(rows: DataFrame, folder: str, partition: str | None) -> None:
+    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    (writer.partitionBy(partition) if partition else writer).parquet(folder)
+
+
+def _merge_runs(spark: SparkSession, root: str, schema: T.StructType, batches: int,
+                keys: Sequence[str] | None, partition: str | None) -> None:
+    """Merge the runs that the first ``batches`` batches have filled up.
+
+    Readers use a merged run once it is complete, and the runs it was made of until then.  Those
+    stay, for readers that have begun with them; a storage rule may delete them by age.
+    """
+    level = 1
+    while batches and batches % RUNS ** level == 0:
+        target, step = _folder(root, level, batches - 1), RUNS ** (level - 1)
+        if not _is_complete(spark, target):
+            parts = [_folder(root, level - 1, batches - 1 - i * step) for i in range(RUNS)]
+            rows = _read(spark, root, parts, schema)
+            if keys is not None:
+                last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+                rows = rows.join(last, [*keys, "batch"], "left_semi").select(*schema.names)
+            _write(rows.hint("rebalance", *([partition] if partition else [])), target, partition)
+        level += 1
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, bucketed: bool = False,
-                partition: str | None = None) -> None:
-    """Write one micro-batch's rows to ``root/batch=<id>``, replacing a replayed batch.
+                partition: str | None = None, keys: Sequence[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``root``, replacing those of a replayed batch.
 
     With ``bucketed`` the rows carry a ``bucket`` column and are written one
     folder per bucket, so readers can prune to the buckets they need;
     ``partition`` names another column to do so by.
+
+    Every ``RUNS`` batches are merged into one run, every ``RUNS`` such runs into a longer one, and so
+    on.  A merge keeps all rows or, with ``keys``, those of the latest batch for each key (an empty
+    list: those of the latest batch).  It waits for the batch after the last one merged, so a
+    replayed batch still finds the table as its predecessors left it.
     """
-    writer = df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-    if bucketed or partition:
-        writer = writer.partitionBy(partition or "bucket")
-    writer.parquet(f"{root}/batch={batch_id}")
+    partition = "bucket" if bucketed else partition
+    rows = df.withColumn("batch", F.lit(batch_id).cast("long"))
+    _merge_runs(df.sparkSession, root, rows.schema, batch_id, keys, partition)
+    _write(rows, _folder(root, 0, batch_id), partition)
 
 
 def touched_buckets(batch: DataFrame) -> list[int]:
@@ -57,9 +117,15 @@ def touched_buckets(batch: DataFrame) -> list[int]:
     return [r[0] for r in batch.select("bucket").distinct().collect()]
 
 
+def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                  bucketed: bool = False, partition: str | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``root``, with their ``batch``.
+    """The rows written by :func:`write_batch` under ``root``, with their ``batch``.
 
     ``partition`` declares the column that the batches are partitioned by, as ``name type``.
     """
@@ -69,12 +135,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     full = T.StructType(list(schema.fields) + extra)
     if partition:
         full = T.StructType(full.fields + T._parse_datatype_string(partition).fields)
-    try:
-        return spark.read.schema(full).parquet(root)
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    return _read(spark, root, current_runs(spark, root), full)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def unanswered_bookings_stream(changes: DataFrame, bookings: DataFrame, venues:
         known = read_batches(spark, f"{root}/clock", CLOCK).where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
         latest = changed.agg(F.max("latest")).first()[0]
         now = max(t for t in (known, latest) if t is not None) if known or latest else None
-        write_batch(spark.createDataFrame([(now,)], CLOCK), f"{root}/clock", batch_id)
+        write_batch(spark.createDataFrame([(now,)], CLOCK), f"{root}/clock", batch_id, keys=[])
         waits = changed.where("pending_since is not null").select(*WAITS.names)
         write_batch(waits.withColumn("due_day", utc_day("due_at")), f"{root}/waits", batch_id, partition="due_day")
 
