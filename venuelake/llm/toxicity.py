@@ -1,9 +1,10 @@
 """Toxicity from a weighted finite-state grammar of clauses.
 
 Insults and threats carry weights learned from labelled documents on top of a short
-built-in list.  Small transducers read a clause in step, one for each kind of context,
-and their factors multiply: an insult aimed at somebody counts more, a negated or
-reported one less.  A document's score follows from the sum over its clauses.
+built-in list.  Transducers for insults, threats, negation and reported speech are composed into
+one that reads each clause: an insult aimed at somebody counts more, a threat only if it is
+aimed, and negated or reported ones count less.  A document's score follows from the sum over
+its clauses and the text's length.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,26 +36,66 @@ CLAUSE = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6, 7)  # letters of a stem that stands for all words that begin with it
 
-# Transducers: (state, class read) -> (state, factor on the weight of a match).
-# A class without an arc leads back to "plain" in "negation" and keeps the state elsewhere.
-GRAMMAR = {
-    "target": {("plain", "target"): ("aimed", 1.0), ("aimed", "match"): ("aimed", 1.5)},
-    "negation": {("plain", "negation"): ("negated", 1.0), ("negated", "negation"): ("plain", 1.0),
-                 ("negated", "match"): ("plain", 0.5)},
-    "report": {("plain", "report"): ("reported", 1.0), ("reported", "match"): ("reported", 0.6)},
+# Transducers read a clause class by class: (state, class) -> (state, class passed on, factor on
+# the weight).  A missing arc keeps the state and passes the class on; "*" stands for all other
+# classes.  A "hit" adds the weight of the latest insult or threat to the clause.
+INSULT = {
+    ("plain", "insult"): ("plain", "hit", 1.0), ("plain", "target"): ("aimed", "target", 1.0),
+    ("aimed", "insult"): ("aimed", "hit", 1.5),
 }
+# Only a threat to somebody counts, named before it or after.
+THREAT = {
+    ("plain", "target"): ("aimed", "target", 1.0), ("plain", "threat"): ("open", "open", 1.0),
+    ("open", "target"): ("aimed", "hit", 1.5), ("open", "threat"): ("open", "open", 1.0),
+    ("aimed", "threat"): ("aimed", "hit", 1.5),
+}
+# A negation reaches over one other word, as in "not an idiot".
+NEGATION = {
+    ("plain", "negation"): ("negated", "other", 1.0), ("negated", "negation"): ("plain", "other", 1.0),
+    ("negated", "hit"): ("plain", "hit", 0.5), ("negated", "open"): ("negated", "other", 1.0),
+    ("negated", "other"): ("near", "other", 1.0), ("negated", "*"): ("plain", "other", 1.0),
+    ("near", "hit"): ("plain", "hit", 0.5), ("near", "open"): ("negated", "other", 1.0),
+    ("near", "*"): ("plain", "other", 1.0),
+}
+REPORT = {("plain", "report"): ("reported", "other", 1.0), ("reported", "hit"): ("reported", "hit", 0.6)}
+CLASSES = ("insult", "threat", "target", "negation", "report", "other")
+
+
+def _step(arcs: dict, state, kind: str) -> tuple:
+    return arcs.get((state, kind)) or arcs.get((state, "*"), (state, kind, 1.0))
+
+
+def compose(first: dict, second: dict) -> dict:
+    """One transducer that does the work of ``second`` on what ``first`` passes on."""
+    arcs, open_states, seen = {}, [("plain", "plain")], set()
+    while open_states:
+        state = open_states.pop()
+        if state in seen:
+            continue
+        seen.add(state)
+        for kind in CLASSES:
+            left, passed, factor = _step(first, state[0], kind)
+            right, out, more = _step(second, state[1], passed)
+            arcs[_name(state), kind] = (_name((left, right)), out, factor * more)
+            open_states.append((left, right))
+    return arcs
+
+
+def _name(state: tuple[str, str]) -> str:
+    return "plain" if state == ("plain", "plain") else "/".join(state)
+
+
+GRAMMAR = reduce(compose, (INSULT, THREAT, NEGATION, REPORT))
 
 
 def clause_score(classes: list[tuple[str, float]]) -> float:
-    """Sum of the weights of a clause's matches, each times the factors of its context."""
-    states, total = dict.fromkeys(GRAMMAR, "plain"), 0.0
+    """Sum of a clause's hits; ``classes`` are its words' classes and the weights of their terms."""
+    state, held, total = "plain", 0.0, 0.0
     for kind, weight in classes:
-        for name, arcs in GRAMMAR.items():
-            stay = "plain" if name == "negation" else states[name]
-            states[name], factor = arcs.get((states[name], kind), (stay, 1.0))
-            weight *= factor
-        if kind == "match":
-            total += weight
+        held = weight or held
+        state, out, factor = GRAMMAR[state, kind]
+        if out == "hit":
+            total += held * factor
     return total
 
 
@@ -74,16 +116,26 @@ class ToxicityModel:
         found = [self.weights.get(word, 0.0), *(self.weights.get(word[:n] + "*", 0.0) for n in STEMS)]
         return max(found)
 
+    def classed(self, word: str) -> tuple[str, float]:
+        """Class and weight of a word; learned terms count as insults."""
+        weight = self.weight(word)
+        if weight:
+            return ("threat" if word in THREATS else "insult"), weight
+        return CLASS_OF.get(word, "other"), 0.0
+
     def evidence(self, text: str | None) -> float:
-        """Sum of the clause scores of the whole text; 0 for null and empty texts."""
+        """Sum of the clause scores of the whole text; 0 for null and empty texts.
+
+        Over 1,000 characters it is divided by the root of the length in thousands, as long
+        texts gather chance hits.
+        """
         text, total = (text or "").lower(), 0.0
         if not self.pattern.search(text):
             return total
         for clause in CLAUSE.split(text):
             if self.pattern.search(clause):
-                weighed = [(self.weight(w), w) for w in WORD.findall(clause)]
-                total += clause_score([("match", x) if x else (CLASS_OF.get(w, "other"), 0.0) for x, w in weighed])
-        return total
+                total += clause_score([self.classed(w) for w in WORD.findall(clause)])
+        return total / math.sqrt(max(1.0, len(text) / 1000))
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-self.intercept - self.slope * math.log1p(self.evidence(text))))
