@@ -3,6 +3,8 @@
 The symbols of many words lie in one flat array.  In each round every word finds
 its best-ranked pair by a segmented minimum, all words merge theirs at once,
 leftmost first, and the array is compacted; rounds end when no word has a pair left.
+A very long word, such as embedded base64 data, would need a round for almost each of its
+pairs, so its pairs wait in a heap instead.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from venuelake.llm.segments import SegmentEncoder
 
 SPACE = "▁"
 ROWS = 500
+LONG_WORD = 1000  # characters
 NO_PAIR = np.iinfo(np.int64).max
 RUNS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
@@ -61,6 +65,7 @@ class PieceModel:
         self.keys = np.array(sorted(pairs), "i8")
         merged = np.array([pairs[k] for k in self.keys.tolist()], "i8")
         self.order = rank[merged] * size + merged  # best rank first; the piece is the remainder
+        self.order_of = dict(zip(self.keys.tolist(), self.order.tolist()))
         # A character without a piece stands as -1 - code point until it is spelt in bytes.
         self.first = -1 - np.arange(0x110000, dtype="i8")
         self.first[:128] = self.byte_ids[:128]
@@ -88,6 +93,35 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.order[at], NO_PAIR)
 
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """Merge one word pair by pair, best rank first, then leftmost."""
+        end = len(symbols)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        heap: list[tuple[int, int, int, int, int]] = []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < end:
+                left, right = symbols[at], symbols[after[at]]
+                order = self.order_of.get(left * self.size + right) if min(left, right) >= 0 else None
+                if order is not None:
+                    heappush(heap, (order // self.size, at, order % self.size, left, right))
+
+        for at in range(end):
+            offer(at)
+        gone = NO_PAIR
+        while heap:
+            _, at, piece, left, right = heappop(heap)
+            follower = after[at]
+            if symbols[at] != left or follower >= end or symbols[follower] != right:
+                continue  # one of the two has been merged since
+            symbols[at], symbols[follower] = piece, gone
+            after[at] = after[follower]
+            if after[at] < end:
+                before[after[at]] = at
+            offer(before[at])
+            offer(at)
+        return [s for s in symbols if s != gone]
+
     def merge(self, words: list[str]) -> list[bytes]:
         """Ids of each word, taken with one space before it, as 32-bit little-endian bytes."""
         if not words:
@@ -96,6 +130,14 @@ class PieceModel:
         chars = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le", "surrogatepass"), "<u4")
         done_symbols, done_words = [], []
         symbols, word = self.first[chars], np.repeat(np.arange(len(words)), length)
+        if length.max() > LONG_WORD:
+            for i in np.flatnonzero(length > LONG_WORD).tolist():
+                start = int(length[:i].sum())
+                merged = self._merge_long(symbols[start:start + int(length[i])].tolist())
+                done_symbols.append(np.array(merged, "i8"))
+                done_words.append(np.full(len(merged), i))
+            short = np.repeat(length <= LONG_WORD, length)
+            symbols, word = symbols[short], word[short]
         inside = np.append(word[1:] == word[:-1], False)
         best = np.where(inside, self._pairs(symbols, np.append(symbols[1:], 0)), NO_PAIR)
         while len(symbols):
