@@ -19,7 +19,8 @@ from venuelake.llm.sentence_pieces import with_pieces
 from venuelake.llm.sharding import assign_shards
 from venuelake.llm.token_alignment import align_tokens
 from venuelake.llm.token_counts import length_histogram, token_count
-from venuelake.llm.training_order import training_sequences
+from venuelake.llm.training_order import read_shards, training_sequences, write_shards
+from venuelake.session import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -41,8 +42,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as fixed-length token sequences in a shuffled training order."""
-    return training_sequences(spark, table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS))
+    """All documents as fixed-length token sequences, written as shards in a shuffled training order."""
+    path = scratch_path(spark, "training_shards")
+    write_shards(training_sequences(spark, table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS)), path)
+    return read_shards(spark, path)
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from venuelake.llm import byte_tokens
 from venuelake.session import scratch_path
 
 ROUNDS = 6
+PER_SHARD = 4096
 
 
 def _mixed(x: np.ndarray, key: int) -> np.ndarray:
@@ -82,7 +83,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], ranks_path: str, length: int)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, ranks_path: str, length: int = 1024,
-                       per_shard: int = 4096, seed: int = 1) -> DataFrame:
+                       per_shard: int = PER_SHARD, seed: int = 1) -> DataFrame:
     """Every id of ``docs`` (``doc_id``, ``text``) in sequences, dealt to a global order.
 
     Returns ``slot`` (0 to N - 1, each once), ``shard`` and ``row`` (its place in files of
@@ -114,9 +115,17 @@ def training_sequences(spark: SparkSession, docs: DataFrame, ranks_path: str, le
     return (kept.withColumn("slot", place("id"))
             .select("slot", F.floor(F.col("slot") / per_shard).alias("shard"),
                     (F.col("slot") % per_shard).cast("int").alias("row"), "tokens", "doc_ids")
-            .repartitionByRange(min(shards, 100_000), "shard").sortWithinPartitions("slot"))
+            .repartitionByRange(min(shards, 100_000), "shard").sortWithinPartitions("shard", "slot"))
 
 
 def write_shards(sequences: DataFrame, path: str) -> None:
-    """Write one folder per shard; a reader resumes at slot s in shard s // stride, row s % stride."""
+    """Write one folder per shard, its rows in the order of their slots."""
     sequences.write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, from_slot: int = 0, per_shard: int = PER_SHARD) -> DataFrame:
+    """The written sequences from ``from_slot`` on; shards that end before it aren't opened."""
+    shard, row = divmod(from_slot, per_shard)
+    later = (F.col("shard") > shard) | ((F.col("shard") == shard) & (F.col("row") >= row))
+    return (spark.read.schema("slot long, shard long, row int, tokens binary, doc_ids array<long>").parquet(path)
+            .where(later).select("slot", "shard", "row", "tokens", "doc_ids"))
