@@ -221,3 +221,12 @@ def test_bounded_state_mode_keeps_every_request(spark, small_dir, page_views):
     ids = sorted(r.view_id for r in written.select("view_id").distinct().collect())
     assert ids == sorted(r.view_id for r in page_views.select("view_id").collect())
     assert written.count() >= len(ids)
+
+
+def test_streams_read_a_table_kept_as_a_folder_of_part_files(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = read_table(spark, small_dir, "api_requests")
+    log.repartition(3).write.parquet(os.path.join(base, "api_requests.parquet"))
+    got = streams.api_log_ingest_stream(spark, base)
+    same(got, streams.api_log_ingest_stream(spark, small_dir))
+    assert got.count() == log.select("request_id").distinct().count() > 0

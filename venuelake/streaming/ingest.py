@@ -12,6 +12,9 @@ from venuelake.operators.traffic import endpoint_label
 from venuelake.sources.tables import PAGE_VIEWS
 from venuelake.streaming.io import latest_per_key, read_batches, write_batch
 
+# Files that one micro-batch of the request log writes for a day, at most.
+FILES_PER_DAY = 4
+
 
 def page_view_rows(requests: DataFrame) -> DataFrame:
     """Per request id, the earliest received_at and that post's fields."""
@@ -107,12 +110,15 @@ def api_log_ingest_stream(api_requests: DataFrame, table_path: str, checkpoint:
 
     Copies of a log line are identical, so the first one seen is kept; the
     file sink's commit log makes each batch's files visible exactly once.
+    A day's rows are gathered in ``FILES_PER_DAY`` tasks before they are written,
+    so that a batch over many days does not leave a file for each task and day.
     """
     labelled = (api_requests.dropDuplicates(["request_id"])
                 .select("request_id", "ts", utc_day("ts").alias("day"), "service", "method",
                         endpoint_label(F.col("service"), F.col("method"), F.col("uri"))
                         .alias("endpoint"), "status", "duration_ms"))
-    return (labelled.writeStream.format("parquet").outputMode("append")
+    by_day = labelled.repartition("day", F.pmod(F.xxhash64("request_id"), F.lit(FILES_PER_DAY)))
+    return (by_day.writeStream.format("parquet").outputMode("append")
             .partitionBy("day").option("checkpointLocation", checkpoint)
             .option("path", table_path)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venuelake.sources.tables import SCHEMAS
+from venuelake.sources.tables import SCHEMAS, table_path
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
@@ -16,17 +16,18 @@ def stream_table(spark: SparkSession, base: str, name: str,
                  pattern: str | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``base`` in file order, fixed schema.
 
-    Files matching ``pattern`` (default ``<name>.parquet``) are picked from
-    ``base``, so one folder can hold several tables; files dropped there
-    later are read as they come, oldest first.  For a table kept as a folder
-    of part files, pass that folder as ``base`` and ``pattern="*.parquet"``.
+    The table is ``<name>.parquet``, one file or a folder of part files; files
+    dropped into the folder later are read as they come, oldest first.  With
+    ``pattern``, the files directly in ``base`` whose names match it are read
+    instead.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", pattern or f"{name}.parquet")
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(base)
+    # A stream takes a plain path for a folder; a glob may match a single file as well.
+    return reader.parquet(f"{table_path(base, name)[:-1]}[t]")
 
 
 # Buckets of a keyed changelog: a micro-batch rereads only the buckets it touched.
