@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.tables import make
 from venuelake.operators import graph, ingest, learning, sessions, sketches, stats, traffic
 from venuelake.sources.tables import read_table
 
@@ -117,6 +118,16 @@ def test_near_duplicates_against_all_pairs(spark, mid_dir):
         assert abs(s - exact[p]) <= 0.1
 
 
+def test_near_duplicates_pair_every_copy_without_broadcasts(spark):
+    text = "a quiet villa by the lake with a garden and a view of the old town"
+    rows = [{"venue_id": i, "name": "Villa", "description": d} for i, d in
+            enumerate([text, text.upper(), text + " ", text + " hall", "another place", None])]
+    found = sketches.near_duplicate_venue_listings(make(spark, "venues", rows))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.venue_id_a, r.venue_id_b): r.similarity for r in found.collect()}
+    assert got == {(0, 1): 1.0, (0, 2): 1.0, (1, 2): 1.0, (0, 3): 15 / 16, (1, 3): 15 / 16, (2, 3): 15 / 16}
+
+
 def test_identity_graph_against_union_find(spark, mid):
     venues, requests, views = mid
     parent = {}
