@@ -53,3 +53,9 @@ def test_results_equal_a_scan_of_all_venues(spark):
         top = sorted(found.items(), key=lambda x: (-x[1], x[0]))[:10]
         expected += [(term, city, n + 1, i, s, len(found)) for n, (i, s) in enumerate(top)] or [(term, city, None, None, None, 0)]
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_words_of_the_catalogue_are_never_broadcast(spark):
+    index = venue_search_index(make(spark, "venues", VENUES))
+    assert index.count() == len(weights())
+    assert "Broadcast" not in index._jdf.queryExecution().executedPlan().toString()

@@ -34,7 +34,7 @@ def venue_search_index(venues: DataFrame) -> DataFrame:
     stemmed nor left out.
     """
     text = F.concat_ws(" ", "name", "city", "category", "amenities", "description")
-    venues = venues.select("venue_id", words_of(text).alias("words"))
+    venues = venues.select("venue_id", words_of(text).alias("words")).checkpoint()  # read three times below
     size = F.size("words")
     count, mean = venues.agg(F.count(F.lit(1)), F.avg(size)).first()
     found = (venues.select("venue_id", size.alias("length"), F.explode("words").alias("word"))
@@ -43,7 +43,8 @@ def venue_search_index(venues: DataFrame) -> DataFrame:
     rarity = F.log(1 + (F.lit(count) - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     length = (1 - LENGTH_SHARE) + LENGTH_SHARE * F.col("length") / F.lit(mean or 1.0)
     weight = rarity * F.col("occurrences") * (SATURATION + 1) / (F.col("occurrences") + SATURATION * length)
-    return (found.withColumn("part", _part()).join(_in_all_parts(holders), ["word", "part"])
+    # Never broadcast: Spark judges the size of both sides by the compressed venues, not by their words.
+    return (found.withColumn("part", _part()).join(_in_all_parts(holders).hint("merge"), ["word", "part"])
             .select("word", "venue_id", "occurrences", weight.alias("weight")))
 
 
