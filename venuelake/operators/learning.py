@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from venuelake.functions.ranking import global_row_number
 from venuelake.functions.text import city_key
 from venuelake.functions.time import utc_month
+from venuelake.operators.best_items import best_items
 from venuelake.operators.stats import views_with_venue_id
 
 BOOKING_WEIGHT = 5.0
@@ -36,15 +37,13 @@ def interaction_strength(venues: DataFrame, page_views: DataFrame,
 
 def venue_recommendations(venues: DataFrame, page_views: DataFrame, bookings: DataFrame,
                           k: int = 10, rank: int = 4, max_iter: int = 10,
-                          reg: float = 0.5, alpha: float = 1.0, seed: int = 7,
-                          light_user_seen: int = 50) -> DataFrame:
+                          reg: float = 0.5, alpha: float = 1.0, seed: int = 7) -> DataFrame:
     """Top ``k`` unseen catalogue venues per signed-in user from implicit-feedback ALS.
 
     Views and bookings are the implicit signal.  The defaults were picked on
-    held-out next bookings (each user's last booking hidden).  Every user gets ``k`` plus
-    ``light_user_seen`` candidates; users who have seen more venues than that
-    are scored again with enough candidates to cover everything they have
-    seen, so seen venues are always removed and ``k`` remain when possible.  Signed-in
+    held-out next bookings (each user's last booking hidden).  Every user gets ``k`` candidates
+    more than the venues they have seen, so seen venues are always removed and ``k`` remain when
+    possible.  Signed-in
     viewers without any venue get the ``k`` most popular ones, scored by their share of
     all interest.
     """
@@ -58,16 +57,9 @@ def venue_recommendations(venues: DataFrame, page_views: DataFrame, bookings: Da
     model = ALS(userCol="uix", itemCol="iix", ratingCol="strength", implicitPrefs=True,
                 rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
                 coldStartStrategy="drop", nonnegative=True).fit(train)
-    seen = train.groupBy("uix").agg(F.count(F.lit(1)).alias("_seen"))
-    light = model.recommendForUserSubset(
-        seen.where(F.col("_seen") <= light_user_seen).select("uix"), k + light_user_seen)
-    heavy_users = seen.where(F.col("_seen") > light_user_seen)
-    most = heavy_users.agg(F.max("_seen")).first()[0]
-    recs = light
-    if most is not None:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy_users.select("uix"), k + most))
-    flat = recs.select("uix", F.explode("recommendations").alias("r")).select(
-        "uix", F.col("r.iix").alias("iix"), F.col("r.rating").alias("score"))
+    seen = train.groupBy(F.col("uix").alias("user")).agg((F.count(F.lit(1)) + k).alias("wanted"))
+    flat = best_items(model.userFactors, model.itemFactors, seen).select(
+        F.col("user").alias("uix"), F.col("item").alias("iix"), "score")
     unseen = flat.join(train.select("uix", "iix"), ["uix", "iix"], "left_anti")
     ranked = unseen.withColumn("rank", F.row_number().over(
         Window.partitionBy("uix").orderBy(F.desc("score"), F.asc("iix"))))
