@@ -1,11 +1,13 @@
 """Shared helpers checked against plain Python."""
 
 import random
+import unicodedata
 
 from pyspark.sql import functions as F
 
 from venuelake.functions.percentiles import nearest_rank_summary
 from venuelake.functions.ranking import global_row_number
+from venuelake.functions.text import nfc
 
 
 def test_global_row_number_matches_a_sort(spark):
@@ -55,3 +57,16 @@ def test_numeric_ids_against_plain_python(spark):
     df = spark.createDataFrame([(r,) for r in raws], "raw string")
     got = [r[0] for r in df.select(resolve_numeric_id(F.col("raw"))).collect()]
     assert got == [_resolve(r) for r in raws]
+
+
+def test_nfc_equals_the_unicode_tables_of_python(spark):
+    letters = [c for c in map(chr, range(0x30000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    texts = [None, "", "plain text"]
+    for c in letters:
+        apart = unicodedata.normalize("NFD", c)
+        if apart != c or unicodedata.combining(c):
+            texts += [c, apart, apart + "\u0327\u0301" + c]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", nfc(F.col("text")).alias("text"))
+    assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+    expected = {i: t and unicodedata.normalize("NFC", t) for i, t in enumerate(texts)}
+    assert {r.id: r.text for r in df.collect()} == expected

@@ -5,8 +5,11 @@ import re
 import unicodedata
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.tables import make
-from venuelake.operators.search_index import search_results, venue_search_index
+from venuelake.operators.search import searches as made_searches
+from venuelake.operators.search_index import search_results, venue_search_index, words_of
 
 VENUES = [
     {"venue_id": 1, "name": "Caffè Roma", "city": " MILANO ", "category": "loft", "amenities": ["wifi", None, "sala_feste"]},
@@ -59,3 +62,15 @@ def test_words_of_the_catalogue_are_never_broadcast(spark):
     index = venue_search_index(make(spark, "venues", VENUES))
     assert index.count() == len(weights())
     assert "Broadcast" not in index._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_text_goes_through_python(spark):
+    venues = make(spark, "venues", VENUES)
+    searches = spark.createDataFrame([("caffè roma", "milano")], "term string, city string")
+    views = spark.createDataFrame([("/search?q=Caffe%CC%80&city=Forli%CC%80",)], "page string")
+    found = search_results(venues, venue_search_index(venues), searches)
+    made = made_searches(views)
+    words = venues.select(words_of(F.col("name")))
+    assert [tuple(r) for r in made.select("term", "city").collect()] == [("caffè", "forlì")]
+    for df in (found, made, words):
+        assert "Python" not in df._jdf.queryExecution().executedPlan().toString()

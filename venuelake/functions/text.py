@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC form (Spark has no built-in normaliser); Arrow-batched."""
-    return values.map(lambda s: unicodedata.normalize("NFC", s), na_action="ignore")
+def nfc(col: Column) -> Column:
+    """Unicode NFC form, by the ICU library that comes with Spark: no text goes through Python.
+
+    Spark takes it for non-deterministic, so select it as a column before joining on it or aggregating it.
+    """
+    # Spark may call ICU for null texts too, and ICU fails on null.
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.coalesce(col, F.lit("")), F.lit(False))
+    return F.when(col.isNotNull(), composed)
 
 
 def collapse_space(col: Column) -> Column:
