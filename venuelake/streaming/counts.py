@@ -12,9 +12,10 @@ from venuelake.operators.engagement import visitor_key
 from venuelake.operators.ingest import parse_page_view_requests
 from venuelake.operators.sessions import sessionized_views
 from venuelake.operators.stats import views_with_venue_id
+from venuelake.sources.tables import PAGE_VIEWS
 from venuelake.streaming.ingest import page_view_updates, page_views_table
 from venuelake.streaming.io import (bucket_of, latest_per_key, read_batches, touched_buckets,
-                                    write_batch)
+                                    write_batch, written_rows)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -70,6 +71,22 @@ def hourly_views_table(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(newest, ["venue_id", "batch"]).select("venue_id", "hour_start", "views")
 
 
+def _views_of_touched(spark: SparkSession, path: str, batch_id: int, key: F.Column,
+                      columns: list[str]) -> DataFrame:
+    """``columns`` of all current views whose ``key`` the newest micro-batch touched.
+
+    The batch's own views are current and touched as they stand.  Only views of earlier batches,
+    in the buckets it touched, are compared by id and matched with its keys.
+    """
+    written = written_rows(spark, path, batch_id, PAGE_VIEWS)
+    touched = written.select(key.alias("_key")).distinct()
+    replaced = written.select(F.col("view_id").alias("_replaced"))
+    earlier = (page_views_table(spark, path, touched_buckets(written), ["view_id", *columns], batch_id)
+               .withColumn("_key", key).join(touched, "_key", "left_semi")
+               .join(replaced, F.col("view_id").eqNullSafe(F.col("_replaced")), "left_anti"))
+    return written.select(*columns).union(earlier.select(*columns))
+
+
 WINDOWS = T.StructType([T.StructField("window_start", T.TimestampType()),
                         T.StructField("service", T.StringType()),
                         T.StructField("requests", T.LongType()),
@@ -170,12 +187,8 @@ def session_windows_stream(requests: DataFrame, root: str, checkpoint: str,
         spark = batch.sparkSession
         keyed = batch.withColumn("bucket", bucket_of(visitor_key()))
         write_batch(keyed, f"{root}/views", batch_id, bucketed=True, keys=["view_id", "bucket"])
-        touched = batch.select(visitor_key().alias("visitor")).where(
-            F.col("visitor").isNotNull()).distinct()
-        views = page_views_table(spark, f"{root}/views", touched_buckets(keyed))
-        mine = (views.withColumn("_visitor", visitor_key())
-                .join(touched.withColumnRenamed("visitor", "_visitor"), "_visitor", "left_semi")
-                .drop("_visitor"))
+        mine = _views_of_touched(spark, f"{root}/views", batch_id, visitor_key(),
+                                 ["ts", "user_id", "session_id"])
         sessions = (sessionized_views(mine).groupBy("visitor", "session_no")
                     .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                          F.count(F.lit(1)).alias("views"))
@@ -188,5 +201,6 @@ def session_windows_stream(requests: DataFrame, root: str, checkpoint: str,
 def sessions_table(spark: SparkSession, root: str) -> DataFrame:
     """Current sessions: each visitor's sessions from the latest batch that touched them."""
     rows = read_batches(spark, f"{root}/sessions", SESSIONS)
-    newest = rows.groupBy("visitor").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["visitor", "batch"]).select("visitor", "start_ts", "end_ts", "views")
+    newest = F.max("batch").over(Window.partitionBy("visitor"))
+    return (rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest"))
+            .select("visitor", "start_ts", "end_ts", "views"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,19 +59,21 @@ def record_page_views_stream(requests: DataFrame, table_path: str, checkpoint: s
 
 
 def page_views_table(spark: SparkSession, table_path: str,
-                     buckets: list[int] | None = None) -> DataFrame:
+                     buckets: list[int] | None = None,
+                     columns: Sequence[str] = PAGE_VIEWS.names,
+                     before: int | None = None) -> DataFrame:
     """The page_views table maintained by :func:`record_page_views_stream`.
 
     With ``buckets``, the table is a bucketed changelog and only those
-    buckets are read.
+    buckets are read.  ``columns`` start with view_id; no others are read.  With
+    ``before``, the newest batch, the table is given as it was before that batch.
     """
     if buckets is None:
-        rows = read_batches(spark, table_path, PAGE_VIEWS)
+        rows = read_batches(spark, table_path, PAGE_VIEWS, before=before)
     else:
-        rows = (read_batches(spark, table_path, PAGE_VIEWS, bucketed=True)
-                .where(F.col("bucket").isin(buckets)).drop("bucket"))
-    return latest_per_key(rows, ["view_id"]).select(
-        "view_id", "ts", "page", "user_id", "session_id")
+        rows = (read_batches(spark, table_path, PAGE_VIEWS, bucketed=True, before=before)
+                .where(F.col("bucket").isin(buckets)))
+    return latest_per_key(rows.select(*columns, "batch"), ["view_id"])
 
 
 def page_view_dedup_watermark_stream(requests: DataFrame, table_path: str, checkpoint: str,

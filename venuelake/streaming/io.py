@@ -53,9 +53,9 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
 
 
-def current_runs(spark: SparkSession, root: str) -> list[str]:
+def current_runs(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
     """The fewest complete folders that hold every batch once; their number grows with the
-    logarithm of the batches."""
+    logarithm of the batches.  With ``before``, the newest batch, only those of its predecessors."""
     level, start, folders = 0, 0, []
     while _is_complete(spark, _folder(root, level + 1, RUNS ** (level + 1) - 1)):
         level += 1
@@ -66,7 +66,7 @@ def current_runs(spark: SparkSession, root: str) -> list[str]:
             start += RUNS ** level
         else:
             level -= 1
-    return folders
+    return [f for f in folders if f != _folder(root, 0, before)]
 
 
 def _write(rows: DataFrame, folder: str, partition: str | None) -> None:
@@ -113,22 +113,34 @@ def write_batch(df: DataFrame, root: str, batch_id: int, bucketed: bool = False,
     _write(rows, _folder(root, 0, batch_id), partition)
 
 
+def written_rows(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """What micro-batch ``batch_id`` wrote to a bucketed changelog, with its ``bucket``.
+
+    Every action on a micro-batch computes it again, with its state.  A sink that needs its rows
+    more than once writes them first and goes on from here.
+    """
+    full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+    return _read(spark, root, [_folder(root, 0, batch_id)], full)
+
+
 def touched_buckets(batch: DataFrame) -> list[int]:
     """The distinct buckets of a micro-batch (at most ``BUCKETS`` small numbers)."""
     return [r[0] for r in batch.select("bucket").distinct().collect()]
 
 
 def _read(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schema)
+    if not folders:  # limit(0) lets joins with the empty table be left out of a plan
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 bucketed: bool = False, partition: str | None = None) -> DataFrame:
+                 bucketed: bool = False, partition: str | None = None,
+                 before: int | None = None) -> DataFrame:
     """The rows written by :func:`write_batch` under ``root``, with their ``batch``.
 
     ``partition`` declares the column that the batches are partitioned by, as ``name type``.
+    With ``before``, the newest batch, the rows of its predecessors only.
     """
     extra = [T.StructField("batch", T.LongType())]
     if bucketed:
@@ -136,7 +148,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     full = T.StructType(list(schema.fields) + extra)
     if partition:
         full = T.StructType(full.fields + T._parse_datatype_string(partition).fields)
-    return _read(spark, root, current_runs(spark, root), full)
+    return _read(spark, root, current_runs(spark, root, before), full)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
