@@ -104,6 +104,23 @@ def test_late_answers_withdraw_reminders_across_restarts(spark):
     assert got[4].owner_id == 7 and got[4].answered_at is not None
 
 
+def test_waits_are_written_in_few_files(spark):
+    """Rows without a booking, time or status, unknown bookings and copies are there on purpose."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, root = os.path.join(folder, "in"), os.path.join(folder, "out")
+    rows = log(*[(i, f"01-0{1 + i % 3} 00:00", "pending") for i in range(60)], (3, "01-02 00:00", "confirmed"), (6, "01-05 00:00", None),
+               (None, "01-01 00:00", "pending"), (9, "01-20 00:00", "cancelled"))
+    rows += [{"change_id": 900, "booking_id": 12, "status": "confirmed"}, {"change_id": 901, "booking_id": 70, "status": "pending"}, *rows[:9]]
+    make(spark, "booking_status_changes", rows).write.parquet(source)
+    booked = bookings(spark, *[(i, i % 3, 5, "01-01 00:00") for i in (*range(1, 16), 70)])
+    stream = stream_table(spark, source, "booking_status_changes", pattern="*.parquet")
+    unanswered_bookings_stream(stream, booked, make(spark, "venues", VENUES), root, os.path.join(folder, "ckpt")).awaitTermination()
+    got = {r.booking_id: (r.owner_id, r.answered_at and r.answered_at.day) for r in reminders_table(spark, root).collect()}
+    assert got == {i: (7 if i % 3 else None, 20 if i == 9 else None) for i in range(1, 16) if i != 3}
+    days, tasks = 3, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert days <= len(spark.read.parquet(f"{root}/waits").inputFiles()) < days + tasks
+
+
 def test_alerts_and_outcomes_of_the_streams(spark):
     from venuelake.streaming import changes, counts
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")

unanswered_bookings_stream: write waits by ranges of days

Symptom: The reminders stream took 684 CPU seconds a GB and 1,856 seconds a GB of task time for a status log of 956,602 rows.
Evidence: One stage took 14 of about 19 CPU seconds in the JVM: each of its 12 tasks held waits of nearly every day and wrote a small file for each.
Fix: Waits are dealt by ranges of day and booking before they are written, so there are at most as many files as days and tasks together, and a busy day is still shared by several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2582 -> 451 s, shuffle 0.41 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.72 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 85 -> 85 MB; at 6 GB of input CPU 3157 -> 1177 s, shuffle 3.14 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 4.17 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2680 -> 592 s, shuffle 0.36 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.67 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -50,7 +50,9 @@ def unanswered_bookings_stream(changes: DataFrame, bookings: DataFrame, venues:
         now = max(t for t in (known, latest) if t is not None) if known or latest else None
         write_batch(spark.createDataFrame([(now,)], CLOCK), f"{root}/clock", batch_id, keys=[])
         waits = changed.where("pending_since is not null").select(*WAITS.names)
-        write_batch(waits.withColumn("due_day", utc_day("due_at")), f"{root}/waits", batch_id, partition="due_day")
+        # Each task gets a range of days, or part of a busy one; else it would write a file for every day.
+        by_day = waits.withColumn("due_day", utc_day("due_at")).repartitionByRange("due_day", "booking_id")
+        write_batch(by_day, f"{root}/waits", batch_id, partition="due_day")
 
         judged = waits.withColumn("state_batch", F.lit(batch_id).cast("long"))
         if known is not None:
