@@ -53,3 +53,20 @@ def test_sessions_of_touched_visitors(spark):
         [("u5", "09:55", "10:50", 4), ("u6", "15:00", "15:00", 1), ("u6", "20:00", "20:00", 1), ("u7", "11:00", "11:00", 1),
          ("u8", "10:00", "10:00", 1)]]
     assert updated == IDS  # a batch is computed once
+
+
+def test_hourly_views_of_touched_venues(spark):
+    venues = make(spark, "venues", [{"venue_id": 1}, {"venue_id": 2}])
+    batches = [[*BATCHES[0], *posts((20, "10:10", by(5, "/venues/2")), (21, "10:10", by(5, "/venues/3")), (22, "10:10", by(5, "/")))],
+               posts((23, "10:20", by(5, "/venues/2")), (25, "09:10", by(5, "/venues/2")), (None, "13:00", by(7)), (24, "10:00", None)),
+               BATCHES[2]]
+
+    def job(stream, root, checkpoint):
+        return counts.venue_views_hourly_stream(stream, venues, root, checkpoint)
+
+    tables, updated = run(spark, batches, job, counts.hourly_views_table)
+    assert tables == [
+        [(1, "10:00", 4), (1, "12:00", 1), (2, "10:00", 1)],
+        [(1, "10:00", 4), (1, "12:00", 1), (2, "09:00", 1), (2, "10:00", 2)],
+        [(1, "10:00", 4), (1, "11:00", 1), (1, "20:00", 1), (2, "09:00", 1), (2, "10:00", 2)]]
+    assert updated == [11, 4, 3]  # a batch is computed once

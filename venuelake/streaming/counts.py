@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from venuelake.functions.ids import venue_page_id
 from venuelake.functions.time import utc_hour
 from venuelake.operators.engagement import visitor_key
 from venuelake.operators.ingest import parse_page_view_requests
@@ -52,11 +53,9 @@ def venue_views_hourly_stream(requests: DataFrame, venues: DataFrame, root: str,
         keyed = (views_with_venue_id(batch).where(F.col("venue_id").isNotNull())
                  .withColumn("bucket", bucket_of(F.col("venue_id"))))
         write_batch(keyed.drop("venue_id"), f"{root}/views", batch_id, bucketed=True, keys=["view_id", "bucket"])
-        touched = keyed.select("venue_id").distinct()
-        views = views_with_venue_id(page_views_table(spark, f"{root}/views",
-                                                     touched_buckets(keyed)))
-        counts = (views.join(touched, "venue_id", "left_semi")
-                  .join(venues.select("venue_id"), "venue_id", "left_semi")
+        views = views_with_venue_id(_views_of_touched(spark, f"{root}/views", batch_id,
+                                                      venue_page_id(F.col("page")), ["ts", "page"]))
+        counts = (views.join(venues.select("venue_id"), "venue_id", "left_semi")
                   .groupBy("venue_id", utc_hour("ts").alias("hour_start"))
                   .agg(F.count(F.lit(1)).alias("views")))
         write_batch(counts, f"{root}/hourly", batch_id, keys=["venue_id"])
